@@ -21,6 +21,7 @@ from __future__ import annotations
 import json
 import math
 import re
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.ml.clustering import KMeans
@@ -161,7 +162,7 @@ def sample_predictions(df: DataFrame, model: CentreModel, key: str, text_col: st
 def kmeans_train(df: DataFrame, text_col: str = "text", k: int = 4, max_iter: int = 20,
                  seed: int = 42, scheme: str = ft.POLY31,
                  num_features: int = ft.DEFAULT_NUM_FEATURES, normalize: bool = False,
-                 restarts: int = 3) -> CentreModel:
+                 restarts: int = 8) -> CentreModel:
     """Fit k-means on the bigram vectors of every row of ``df``.
 
     Each row is one sample (repeats count); an empty text is the zero vector.
@@ -181,16 +182,18 @@ def kmeans_train(df: DataFrame, text_col: str = "text", k: int = 4, max_iter: in
     try:
         if vectors.limit(1).count() == 0:
             raise ValueError("cannot train on empty input")
-        best = None
-        for attempt in range(restarts):
+        def fit(attempt: int):
             fitted = KMeans(k=k, maxIter=max_iter, seed=seed + attempt,
                             featuresCol="features").fit(vectors)
-            cost = fitted.summary.trainingCost
-            if best is None or cost < best[0]:
-                best = (cost, fitted)
+            return fitted.summary.trainingCost, attempt, fitted
+
+        # Restarts are independent jobs over the same cached vectors; running
+        # them side by side keeps the cluster busy between small iterations.
+        with ThreadPoolExecutor(max_workers=restarts) as pool:
+            results = list(pool.map(fit, range(restarts)))
     finally:
         vectors.unpersist()
-    cost, fitted = best
+    cost, _, fitted = min(results, key=lambda r: (r[0], r[1]))
     centres = tuple(tuple(float(v) for v in c) for c in fitted.clusterCenters())
     return CentreModel(centres, tuple(range(len(centres))), scheme, num_features,
                        normalize, training_cost=float(cost))

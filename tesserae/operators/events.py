@@ -8,15 +8,29 @@ from pyspark.sql import functions as F
 from ..functions import events as ev
 
 
+def with_parsed(df: DataFrame, value_col: str = "value", keep: tuple[str, ...] = (),
+                parsed_col: str = "_p") -> DataFrame:
+    """``keep..., value, <parsed_col>``: each line parsed exactly once.
+
+    The parsed struct comes out of a one-row generator, which later filters
+    cannot be pushed below. Without it the optimizer would copy ``from_json``
+    into every filter on a parsed field (parsing each line twice) and push
+    those filters under a preceding repartition.
+    """
+    cols = list(dict.fromkeys((*keep, value_col)))
+    packed = F.array(F.struct(*[F.col(c) for c in cols],
+                              ev.parse_event(value_col).alias(parsed_col)))
+    return df.select(F.inline(packed))
+
+
 def parse_events(df: DataFrame, value_col: str = "value", keep: tuple[str, ...] = (),
                  fields: tuple[str, ...] = ev.EVENT_FIELDS) -> DataFrame:
     """One row per input row: ``keep..., <fields>..., corrupt``.
 
     ``corrupt`` is true for a non-blank line that is not one JSON object;
-    blank lines give ``corrupt = false`` and null fields. The line is parsed
-    once: the struct is projected before any filter uses it.
+    blank lines give ``corrupt = false`` and null fields.
     """
-    parsed = df.select(*keep, value_col, ev.parse_event(value_col).alias("_p"))
+    parsed = with_parsed(df, value_col, keep)
     return parsed.select(
         *keep,
         *[F.when(~ev.is_corrupt(value_col, "_p"), F.col("_p")[f]).alias(f) for f in fields],
@@ -32,7 +46,7 @@ def messages(df: DataFrame, value_col: str = "value", keep: tuple[str, ...] = ()
     not null; a numeric text becomes its JSON text. Edits with a nested text,
     deletions, other types and corrupt or blank lines give no row.
     """
-    parsed = df.select(*keep, ev.parse_event(value_col).alias("_p"))
+    parsed = with_parsed(df, value_col, keep)
     return (parsed.where(ev.is_message("_p", event_type))
             .select(*keep, *[F.col("_p")[f].alias(f) for f in fields]))
 
@@ -50,7 +64,7 @@ def message_text(parsed: DataFrame, keep: tuple[str, ...] = (), text_col: str =
 
 def corrupt_events(df: DataFrame, value_col: str = "value") -> DataFrame:
     """The rows whose raw line is not blank and not one JSON object, columns unchanged."""
-    parsed = df.withColumn("_p", ev.parse_event(value_col))
+    parsed = with_parsed(df, value_col, tuple(df.columns))
     return parsed.where(ev.is_corrupt(value_col, "_p")).drop("_p")
 
 
@@ -61,7 +75,7 @@ def event_type_counts(df: DataFrame, value_col: str = "value") -> DataFrame:
     are not counted. Partial counts are combined before the shuffle, so a
     dominant type costs one row per task.
     """
-    parsed = df.select(ev.parse_event(value_col).alias("_p"), value_col)
+    parsed = with_parsed(df, value_col)
     valid = parsed.where(F.col("_p").isNotNull() & ~ev.is_corrupt(value_col, "_p"))
     return (valid.groupBy(F.col("_p")["type"].alias("event_type"))
             .agg(F.count(F.lit(1)).alias("events")))

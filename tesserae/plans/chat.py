@@ -54,7 +54,7 @@ def event_type_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def chat_message_share(spark: SparkSession, base_dir: str) -> DataFrame:
     """``hits, total, share``: message lines out of all lines."""
-    feed = chat(spark, base_dir, "value").select(ev.parse_event("value").alias("_p"))
+    feed = events.with_parsed(chat(spark, base_dir, "value"))
     return relational.predicate_share(feed, ev.is_message("_p"))
 
 
