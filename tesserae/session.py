@@ -55,17 +55,23 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/tesserae/{name}-{uuid.uuid4().hex[:12]}"
 
 
+SPREAD_LIMIT = 64
+
+
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Spread a narrow batch input over the cluster before heavy per-row work.
 
-    A large input already has many scan partitions and is returned as is; a
-    file with a single row group would otherwise run all its text work in
-    one task. Streaming inputs are returned unchanged.
+    Only an input with fewer scan partitions than ``min_partitions`` (default:
+    the cluster's parallelism, at most 64) is repartitioned -- a file with a
+    single row group would otherwise run all its text work in one task. Such
+    an input is small (a few row groups), so the extra shuffle is cheap; a
+    large input already has many scan partitions and is returned as is.
+    Streaming inputs are returned unchanged.
     """
     if df.isStreaming:
         return df
     spark = df.sparkSession
-    want = min_partitions or spark.sparkContext.defaultParallelism
+    want = min_partitions or min(spark.sparkContext.defaultParallelism, SPREAD_LIMIT)
     if df.rdd.getNumPartitions() < want:
         return df.repartition(want)
     return df
