@@ -89,6 +89,46 @@ def assign_clusters_messages(spark: SparkSession, base_dir: str, model_id: int =
     return assign_clusters(msgs, model, "text", keep=("recv_id",))
 
 
+def _micros(col: str):
+    # Feed timestamps carry no zone; they are read as UTC.
+    return F.unix_micros(F.col(col).cast("timestamp"))
+
+
+def redelivered_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``recv_id, first_recv_id, delay_seconds`` for every non-blank line whose exact
+    value already arrived under a smaller receive id.
+
+    The first arrival of each value is found with a partial aggregate (a value
+    repeated very often costs one row per task), then joined back on the
+    value; adaptive execution splits a join key that is much larger than the
+    rest.
+    """
+    feed = files.read_table(spark, base_dir, "chat_events").select(
+        "recv_id", "arrived_at", "value").where(~ev.is_blank("value"))
+    firsts = feed.groupBy("value").agg(
+        F.min(F.struct("recv_id", "arrived_at")).alias("_first"))
+    joined = feed.join(firsts, "value").where(F.col("recv_id") > F.col("_first.recv_id"))
+    delay = (_micros("arrived_at") - F.unix_micros(F.col("_first.arrived_at").cast("timestamp")))
+    return joined.select("recv_id", F.col("_first.recv_id").alias("first_recv_id"),
+                         (delay / F.lit(1e6)).alias("delay_seconds"))
+
+
+def message_lateness(spark: SparkSession, base_dir: str, late_after_seconds: int = 300) -> DataFrame:
+    """``channel, day, messages, late, max_delay_seconds`` per channel and UTC day of
+    the message's own ``ts``: how many messages arrived, how many arrived more
+    than ``late_after_seconds`` after their ts, and the largest delay. Sizes the
+    lateness bound of streaming aggregations."""
+    msgs = events.messages(chat(spark, base_dir, "arrived_at", "value"), keep=("arrived_at",),
+                           fields=("channel", "ts"))
+    timed = msgs.select("channel", "arrived_at",
+                        ev.epoch_seconds_to_timestamp("ts").alias("event_time"))
+    timed = timed.where(F.col("channel").isNotNull() & F.col("event_time").isNotNull())
+    delay = (_micros("arrived_at") - F.unix_micros("event_time")) / F.lit(1e6)
+    return (timed.groupBy("channel", F.to_date("event_time").alias("day"))
+            .agg(F.count(F.lit(1)).alias("messages"),
+                 F.count_if(delay > late_after_seconds).cast("long").alias("late"),
+                 F.max(delay).alias("max_delay_seconds")))
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB SQL over the same tables, stating what the jobs above return; tests
 # compare the jobs with it.
@@ -179,3 +219,19 @@ MESSAGE_TERM_COUNTS_SQL = ("WITH " + EVENTS_DUCKDB_CTE + ","
 ASSIGN_CLUSTERS_MESSAGES_SQL = ("WITH " + EVENTS_DUCKDB_CTE + ","
                                 + nearest_centre_duckdb_cte("msg", "recv_id", 1)
                                 + "SELECT recv_id, cluster::INT AS cluster FROM labels")
+
+REDELIVERED_LINES_SQL = r"""
+WITH f AS (SELECT value, min(recv_id) AS first_recv_id, arg_min(arrived_at, recv_id) AS first_at
+           FROM chat_events WHERE NOT regexp_matches(value, '^\s*$') GROUP BY value)
+SELECT c.recv_id, f.first_recv_id,
+       (epoch_us(c.arrived_at) - epoch_us(f.first_at)) / 1e6 AS delay_seconds
+FROM chat_events c JOIN f USING (value)
+WHERE c.recv_id > f.first_recv_id"""
+
+MESSAGE_LATENESS_SQL = "WITH " + EVENTS_DUCKDB_CTE + """,
+m AS (SELECT channel, arrived_at,
+             make_timestamp((TRY_CAST(ts AS DECIMAL(24,6)) * 1000000)::BIGINT) AS t FROM msg)
+SELECT channel, t::DATE AS day, count(*)::BIGINT AS messages,
+       count_if((epoch_us(arrived_at) - epoch_us(t)) / 1e6 > 300)::BIGINT AS late,
+       max((epoch_us(arrived_at) - epoch_us(t)) / 1e6) AS max_delay_seconds
+FROM m WHERE channel IS NOT NULL AND t IS NOT NULL GROUP BY channel, day"""

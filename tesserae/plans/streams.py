@@ -35,7 +35,7 @@ def finish(query: StreamingQuery) -> None:
 
 
 def chat_event_stream_read(spark: SparkSession, landing: str, work: str,
-                           max_files_per_trigger: int | None = 16) -> DataFrame:
+                           max_files_per_trigger: int | None = 64) -> DataFrame:
     """``value``: every landed line once, unparsed, stored by a checkpointed file sink."""
     stream = event_stream(spark, landing, max_files_per_trigger)
     out = f"{work}/lines"
@@ -47,7 +47,7 @@ def chat_event_stream_read(spark: SparkSession, landing: str, work: str,
 
 
 def chat_archive_stream(spark: SparkSession, landing: str, work: str, prefix: str | None = None,
-                        max_files_per_trigger: int | None = 16,
+                        max_files_per_trigger: int | None = 64,
                         emit=None) -> DataFrame:
     """Archive the landed feed batch by batch; ``batch_id, value`` read back from the archive."""
     prefix = prefix or f"{work}/archive/batch"
@@ -69,7 +69,7 @@ def _prediction_table_sink(prefix: str) -> sk.BatchFn:
 
 
 def chat_live_scoring(spark: SparkSession, landing: str, model_path: str, work: str,
-                      fmt: str = "parquet", max_files_per_trigger: int | None = 16,
+                      fmt: str = "parquet", max_files_per_trigger: int | None = 64,
                       emit=None) -> DataFrame:
     """Label every landed message with the model stored at ``model_path``;
     ``text, cluster`` read back from the per-batch prediction folders."""
@@ -82,7 +82,7 @@ def chat_live_scoring(spark: SparkSession, landing: str, model_path: str, work:
 
 
 def prediction_text_lines(spark: SparkSession, landing: str, model_path: str, work: str,
-                          max_files_per_trigger: int | None = 16, emit=None) -> DataFrame:
+                          max_files_per_trigger: int | None = 64, emit=None) -> DataFrame:
     """Write predictions as ``(text,cluster)`` text lines per batch, plus a lossless
     Parquet copy of each line; ``line`` read back from the Parquet copy."""
     model = cl.model_load(spark, model_path)
@@ -105,7 +105,7 @@ def _run_totals(spark: SparkSession, agg: DataFrame, work: str, keys: list[str],
 
 
 def stream_cluster_counts(spark: SparkSession, landing: str, model_path: str, work: str,
-                          max_files_per_trigger: int | None = 16) -> DataFrame:
+                          max_files_per_trigger: int | None = 64) -> DataFrame:
     """``cluster, messages``: running message counts per cluster of a stored model."""
     model = cl.model_load(spark, model_path)
     stream = event_stream(spark, landing, max_files_per_trigger)
@@ -114,7 +114,7 @@ def stream_cluster_counts(spark: SparkSession, landing: str, model_path: str, wo
 
 
 def stream_event_type_counts(spark: SparkSession, landing: str, work: str,
-                             max_files_per_trigger: int | None = 16) -> DataFrame:
+                             max_files_per_trigger: int | None = 64) -> DataFrame:
     """``event_type, events``: running counts of valid objects by exact type."""
     stream = event_stream(spark, landing, max_files_per_trigger)
     return _run_totals(spark, pl.event_type_totals(stream), work, ["event_type"],
@@ -122,7 +122,7 @@ def stream_event_type_counts(spark: SparkSession, landing: str, work: str,
 
 
 def stream_channel_minute_counts(spark: SparkSession, landing: str, work: str,
-                                 max_files_per_trigger: int | None = 16,
+                                 max_files_per_trigger: int | None = 64,
                                  lateness: str | None = None) -> DataFrame:
     """``channel, minute, messages``: running counts by the message's own minute."""
     stream = event_stream(spark, landing, max_files_per_trigger)
@@ -131,7 +131,7 @@ def stream_channel_minute_counts(spark: SparkSession, landing: str, work: str,
 
 
 def stream_message_dedup(spark: SparkSession, landing: str, work: str,
-                         max_files_per_trigger: int | None = 16) -> DataFrame:
+                         max_files_per_trigger: int | None = 64) -> DataFrame:
     """``recv_id, channel, ts, text``: the first arrival of each message identity.
 
     The landing files carry the receive sequence with each raw line
@@ -146,7 +146,7 @@ def stream_message_dedup(spark: SparkSession, landing: str, work: str,
 
 
 def train_then_score_stream(spark: SparkSession, training: DataFrame, landing: str, work: str,
-                            k: int = 4, seed: int = 42, max_files_per_trigger: int | None = 16,
+                            k: int = 4, seed: int = 42, max_files_per_trigger: int | None = 64,
                             emit=None) -> DataFrame:
     """Train on ``training.text``, save the model, then label the landed feed with it.
 

@@ -28,6 +28,8 @@ CASES = [
     (chat.channel_message_counts, chat.CHANNEL_MESSAGE_COUNTS_SQL),
     (chat.message_term_counts, chat.MESSAGE_TERM_COUNTS_SQL),
     (chat.assign_clusters_messages, chat.ASSIGN_CLUSTERS_MESSAGES_SQL),
+    (chat.redelivered_lines, chat.REDELIVERED_LINES_SQL),
+    (chat.message_lateness, chat.MESSAGE_LATENESS_SQL),
     (corpus.char_bigrams, corpus.CHAR_BIGRAMS_SQL),
     (corpus.poly31_term_counts, corpus.POLY31_TERM_COUNTS_SQL),
     (corpus.normalized_term_weights, corpus.NORMALIZED_TERM_WEIGHTS_SQL),
