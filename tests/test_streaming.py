@@ -1,4 +1,4 @@
-"""Archive and scoring streams: batches, restarts and the sink contract."""
+"""Archive and scoring streams: batches, restarts and what the sinks guarantee."""
 
 from __future__ import annotations
 
