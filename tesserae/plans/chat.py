@@ -98,16 +98,17 @@ def redelivered_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """``recv_id, first_recv_id, delay_seconds`` for every non-blank line whose exact
     value already arrived under a smaller receive id.
 
-    The first arrival of each value is found with a partial aggregate (a value
-    repeated very often costs one row per task), then joined back on the
-    value; adaptive execution splits a join key that is much larger than the
-    rest.
+    Lines are keyed by the SHA-256 digest of their value, so the two shuffles
+    move a 64-character key instead of raw lines of any length. The first
+    arrival per key is a partial aggregate (a value repeated very often costs
+    one row per task), joined back on the key; adaptive execution splits a
+    join key that is much larger than the rest.
     """
-    feed = files.read_table(spark, base_dir, "chat_events").select(
-        "recv_id", "arrived_at", "value").where(~ev.is_blank("value"))
-    firsts = feed.groupBy("value").agg(
-        F.min(F.struct("recv_id", "arrived_at")).alias("_first"))
-    joined = feed.join(firsts, "value").where(F.col("recv_id") > F.col("_first.recv_id"))
+    feed = (files.read_table(spark, base_dir, "chat_events")
+            .select("recv_id", "arrived_at", "value").where(~ev.is_blank("value"))
+            .select("recv_id", "arrived_at", F.sha2("value", 256).alias("_key")))
+    firsts = feed.groupBy("_key").agg(F.min(F.struct("recv_id", "arrived_at")).alias("_first"))
+    joined = feed.join(firsts, "_key").where(F.col("recv_id") > F.col("_first.recv_id"))
     delay = (_micros("arrived_at") - F.unix_micros(F.col("_first.arrived_at").cast("timestamp")))
     return joined.select("recv_id", F.col("_first.recv_id").alias("first_recv_id"),
                          (delay / F.lit(1e6)).alias("delay_seconds"))
