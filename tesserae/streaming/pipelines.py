@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -137,9 +137,11 @@ def latest_rows(spark: SparkSession, log_path: str, key_cols: list[str],
         reader = reader.schema(schema + ", batch long")
     log = reader.parquet(log_path)
     value_cols = [c for c in log.columns if c not in key_cols and c != "batch"]
-    w = Window.partitionBy(*key_cols).orderBy(F.col("batch").desc())
-    return (log.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
-            .select(*key_cols, *value_cols))
+    # max_by is combined per task before the shuffle, so a key updated in
+    # every batch costs one row per task, not one row per batch.
+    latest = log.groupBy(*key_cols).agg(
+        F.max_by(F.struct(*value_cols), "batch").alias("_latest"))
+    return latest.select(*key_cols, *[F.col("_latest")[c].alias(c) for c in value_cols])
 
 
 def event_type_totals(stream: DataFrame) -> DataFrame:
