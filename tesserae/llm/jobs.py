@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tesserae.llm import compression_rules, languages, mixing, pieces, sharding, toxicity, weak_labels
+from tesserae.llm import compression_rules, fuzzy_lines, languages, mixing, near_duplicates, pieces, sharding, toxicity, weak_labels
 from tesserae.llm.words import fold
 from tesserae.sources.files import read_table
 
@@ -88,3 +88,15 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score of every document, learned from rules that vote on all of them."""
     docs = read_table(spark, tables_dir, "documents")
     return docs.select("doc_id", weak_labels.score(F.col("text"), weak_labels.learn(docs)).alias("found")).select("doc_id", "found.*")
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near-duplicates of every document, and whether it is the one that stays."""
+    found = near_duplicates.grouped(read_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "class_id", "class_size", "first")
+
+
+def line_deduplicated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's text without repeated and nearly repeated lines."""
+    found = fuzzy_lines.deduplicated(read_table(spark, tables_dir, "documents"))
+    return found.select("row.doc_id", "text", F.col("removed").alias("n_removed"))
