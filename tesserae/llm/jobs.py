@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tesserae.llm import compression_rules, fuzzy_lines, languages, mixing, near_duplicates, pieces, sharding, toxicity, weak_labels
+from tesserae.llm import compression_rules, fuzzy_lines, languages, mixing, near_duplicates, nearest_vectors, pieces, sharding, toxicity, weak_labels
 from tesserae.llm.words import fold
 from tesserae.sources.files import read_table
 
@@ -100,3 +100,8 @@ def line_deduplicated_documents(spark: SparkSession, tables_dir: str) -> DataFra
     """Every document's text without repeated and nearly repeated lines."""
     found = fuzzy_lines.deduplicated(read_table(spark, tables_dir, "documents"))
     return found.select("row.doc_id", "text", F.col("removed").alias("n_removed"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 10 nearest embeddings to every hundredth one, found among all."""
+    return nearest_vectors.nearest(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)
