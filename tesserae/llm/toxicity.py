@@ -11,7 +11,7 @@ score follows from its expected number of toxic words.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from zlib import crc32
@@ -21,17 +21,19 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tesserae.llm.words import WordMemo, bounded_sample
+from tesserae.llm.words import WordMemo, bounded_sample, fitted
 
 FEATURES = 1 << 18
 #: Labelled documents to learn from, at most, and the most characters that one of them may have.
-TRAINING_ROWS = 8_000
-TRAINING_CHARS = 100_000
+TRAINING_ROWS = 4_000
+TRAINING_CHARS = 50_000
 #: Labelled words occur in so many places of toxic documents, and so many times as often as in the others.
 LEAST_PLACES, LEAST_ODDS = 8, 15.0
 ROUNDS, RATE, DECAY = 60, 0.25, 1e-6
+#: Words of labelled documents whose chances are held at a time, about.
+WORDS_AT_ONCE = 500_000
 #: Words of which forward-backward takes one from each stretch at a time.
-STRETCH = 512
+STRETCH = 128
 RESULT = "score double, toxic_words double, spans array<struct<start: int, end: int>>"
 WORDS = re.compile(r"\S+")
 
@@ -99,59 +101,66 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-(slope * np.log(expected + 1e-3) + offset)))
 
 
-def labelled_words(docs: list[list[str]], toxic: np.ndarray) -> set[str]:
-    """Words that mark toxic documents, as seen in labelled ones.
+def labelled_words(words: np.ndarray, first: np.ndarray, label: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """Numbers of the words that mark toxic documents, as seen in labelled ones.
 
+    ``words`` holds the documents end to end, ``first`` marks their beginnings
+    and ``label`` each word's document; ``docs`` counts clean and toxic ones.
     A word counts once for each word that it follows, so that many near copies
     of one document are no more evidence than the document.
     """
-    plain = WordMemo(lambda w: re.sub(r"[\W_]+", "", w.lower()))
-    after = (set(), set())
-    for words, label in zip(docs, toxic):
-        known = [plain[w] for w in words]
-        after[label].update(zip(["", *known], known))
-    seen = [Counter(word for _, word in pairs) for pairs in after]
-    several = max(sum(toxic), 1), max(len(toxic) - sum(toxic), 1)
-    return {
-        w for w, n in seen[1].items()
-        if w and n >= LEAST_PLACES and n / several[0] >= LEAST_ODDS * (seen[0][w] + 0.5) / several[1]
-    }
+    size = words.max() + 1
+    before = np.where(first, size, np.roll(words, 1)).astype(np.int64)
+    clean, toxic = (np.bincount(np.unique(before[label == y] * size + words[label == y]) % size, minlength=size) for y in (0, 1))
+    several = np.maximum(docs, 1)
+    return np.flatnonzero((toxic >= LEAST_PLACES) & (toxic / several[1] >= LEAST_ODDS * (clean + 0.5) / several[0]))
 
 
 def fit(texts: list[str], toxic: np.ndarray) -> ToxicityModel:
     """Fit the chain on labelled texts by gradient ascent, then the document score."""
     model = ToxicityModel()
-    docs = [words for t in texts if (words := t.split())]
-    toxic = np.array([y for t, y in zip(texts, toxic) if t.split()], int)
+    number: defaultdict[str, int] = defaultdict(lambda: len(number))
+    docs = [np.fromiter(map(number.__getitem__, t.split()), np.int32) for t in texts]
+    toxic = np.array([y for d, y in zip(docs, toxic) if len(d)], int)
+    docs = [d for d in docs if len(d)]
     if not len(toxic) or toxic.min() == toxic.max():
         return model
-    marked = labelled_words(docs, toxic)
-    number: dict[str, int] = {}
-    at = np.array([number.setdefault(w, len(number)) for words in docs for w in words])
-    lengths = np.array([len(words) for words in docs])
+    lengths = np.array([len(d) for d in docs])
+    at, begin = np.concatenate(docs), np.cumsum(lengths) - lengths
     first = np.zeros(len(at), bool)
-    first[np.cumsum(lengths) - lengths] = True
+    first[begin] = True
+    label = np.repeat(toxic, lengths)
+
+    plain: defaultdict[str, int] = defaultdict(lambda: len(plain))
+    of_plain = np.array([plain[re.sub(r"[\W_]+", "", w.lower())] for w in number])
+    marked = labelled_words(of_plain[at], first, label, np.bincount(toxic))
+    marked = marked[marked != plain[""]]
     of_word = np.array([features(w) for w in number])
-    in_marked = np.array([re.sub(r"[\W_]+", "", w.lower()) in marked for w in number])
-    tags = in_marked[at] & np.repeat(toxic == 1, lengths)
+    tags = np.isin(of_plain, marked)[at] & (label == 1)
     seen_words = np.bincount(at, tags, len(number))
     pairs = np.bincount(2 * tags[:-1][~first[1:]] + tags[1:][~first[1:]], minlength=4).reshape(2, 2)
+    # Some documents at a time, so that the chances of all words are never held at once.
+    parts = np.split(np.arange(len(at)), begin[np.flatnonzero(np.diff(begin // WORDS_AT_ONCE)) + 1])
 
     weights, mean, square = np.zeros(FEATURES), np.zeros(FEATURES + 5), np.zeros(FEATURES + 5)
     for step in range(1, ROUNDS + 1):
         gain = weights[of_word].sum(1) + model.bias
-        chance, joint = model.chances(gain[at], first)
-        missing = seen_words - np.bincount(at, chance, len(number))
+        missing, moves = seen_words.copy(), pairs.astype(float)
+        for part in parts:
+            chance, joint = model.chances(gain[at[part]], first[part])
+            missing -= np.bincount(at[part], chance, len(number))
+            moves -= joint
         slope = np.bincount(of_word.ravel(), np.repeat(missing, 3), FEATURES) - DECAY * len(at) * weights
-        slope = np.concatenate([slope, [missing.sum()], (pairs - joint).ravel()])
+        slope = np.concatenate([slope, [missing.sum()], moves.ravel()])
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         move = RATE * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-3)
         weights += move[:FEATURES]
         model.bias += move[FEATURES]
         model.moves = model.moves + move[FEATURES + 1 :].reshape(2, 2)
     model.weights = weights.astype(np.float32)
-    chance, _ = model.chances((weights[of_word].sum(1) + model.bias)[at], first)
-    model.scale = fit_scale(np.log(np.add.reduceat(chance, np.flatnonzero(first)) + 1e-3), toxic)
+    gain = weights[of_word].sum(1) + model.bias
+    chance = np.concatenate([model.chances(gain[at[part]], first[part])[0] for part in parts])
+    model.scale = fit_scale(np.log(np.add.reduceat(chance, begin) + 1e-3), toxic)
     return model
 
 
@@ -178,9 +187,9 @@ def learn(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
         .where(F.length("text").between(1, TRAINING_CHARS))
         .join(sample, "key")
         .groupBy("text").agg(F.max("label").alias("label"))
-        .orderBy("text").toPandas()
     )
-    return fit(rows["text"].tolist(), rows["label"].to_numpy())
+    found = fitted(rows, "text", lambda known: vars(fit(known.text.tolist(), known.label.to_numpy())))
+    return ToxicityModel(**(found or {}))
 
 
 def score(text: Column, model: ToxicityModel) -> Column:

@@ -20,12 +20,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tesserae.llm.words import WordMemo, bounded_sample
+from tesserae.llm.words import WordMemo, bounded_sample, fitted
 
 BUCKETS = 1 << 18
 #: Documents that train the scorer, at most, and the most characters that one of them may have.
-TRAINING_ROWS = 8_000
-TRAINING_CHARS = 100_000
+TRAINING_ROWS = 4_000
+TRAINING_CHARS = 50_000
 EM_ROUNDS = 100
 TRAINING_ROUNDS, RATE = 80, 0.05
 RESULT = "score double, kept boolean, votes string, posterior double"
@@ -129,8 +129,9 @@ def fit(texts: list[str], posterior: dict[str, float]) -> QualityModel:
     goal = np.array([posterior[votes(f)] for f in found])
     dense = np.array([dense_features(f) for f in found]).reshape(len(texts), len(RULES))
     number: dict[str, int] = {}
-    lengths = np.array([len(t.split()) for t in texts], int)
-    at = np.array([number.setdefault(w, len(number)) for t in texts for w in t.split()], int)
+    docs = [np.fromiter((number.setdefault(w, len(number)) for w in t.split()), np.int32) for t in texts]
+    lengths = np.array([len(d) for d in docs], int)
+    at = np.concatenate([np.empty(0, np.int32), *docs])
     hashed = np.array([buckets_of(w) for w in number], int).reshape(-1, 2)
     row = np.repeat(np.arange(len(texts)), lengths)
     part = 1 / np.maximum(lengths, 1)[row]
@@ -158,7 +159,8 @@ def learn(docs: DataFrame, text: str = "text") -> QualityModel:
     # There are at most 3 to the power of the number of rules different votes.
     posterior = posteriors({r["votes"]: r["count"] for r in counts}) if counts else {}
     sample = bounded_sample(texts.where(F.length("text") <= TRAINING_CHARS), F.col("text"), TRAINING_ROWS)
-    return fit([r["text"] for r in sample.distinct().orderBy("text").collect()], posterior)
+    found = fitted(sample.distinct(), "text", lambda known: vars(fit(known.text.tolist(), posterior)))
+    return QualityModel(**found) if found else fit([], posterior)
 
 
 def score(text: Column, model: QualityModel) -> Column:

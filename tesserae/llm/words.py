@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+import pickle
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -73,3 +75,18 @@ def bounded_sample(df: DataFrame, key: Column, rows: int) -> DataFrame:
     """
     share = min(1.0, rows / max(df.count(), 1))
     return df.where(F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1 << 30)) < int(share * (1 << 30)))
+
+
+def fitted(sample: DataFrame, order: str, fit: Callable[[pd.DataFrame], dict]) -> dict | None:
+    """What ``fit`` learns from a bounded sample, sorted by ``order``; none if it has no rows.
+
+    One task does the work, which spares the driver's memory and is repeated if
+    its executor is lost.
+    """
+
+    def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        if parts := [batch for batch in batches if len(batch)]:
+            yield pd.DataFrame({"learned": [pickle.dumps(fit(pd.concat(parts)))]})
+
+    found = sample.repartition(1).sortWithinPartitions(order).mapInPandas(learn, "learned binary").first()
+    return found and pickle.loads(found["learned"])
