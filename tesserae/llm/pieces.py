@@ -55,8 +55,8 @@ class Transducer:
         alone = "".join(c for c in "\n\t\r" if not any(c in p for p in several))
         whole = any(re.search(f"[^{MARK}]{MARK}", p) for p in several)
         self.parts = re.compile(r"(?s).+" if whole else f"[{alone}]|{MARK}*[^{MARK}{alone}]+|{MARK}+" if alone else f"{MARK}*[^{MARK}]+|{MARK}+")
-        self.joins = WordMemo(self.join)
-        self.paths = WordMemo(self.shortest_path)
+        self.joins = WordMemo(self.join, limit=400_000)
+        self.paths = WordMemo(self.shortest_path, limit=400_000)
 
     @staticmethod
     def check(spec) -> None:
@@ -119,37 +119,43 @@ class Transducer:
 
     def arcs_at(self, text: str, at: int) -> list[str]:
         """The pieces that can begin at a place of a text, shortest first."""
-        found, end, last, states, arcs = [], at + 1, len(text), self.states, self.arcs
-        piece = text[at:end]
-        while piece in states:
-            if piece in arcs:
-                found.append(piece)
-            if end == last:
-                break
+        states, arcs, last = self.states, self.arcs, len(text)
+        char = piece = text[at]
+        found, end = [char], at + 1
+        while piece in states and end < last:
             end += 1
             piece = text[at:end]
-        if not found or len(found[0]) > 1:
-            found.insert(0, text[at])
+            if piece in arcs:
+                found.append(piece)
         return found
 
     def allowed_path(self, text: str) -> list[str]:
         """The path without infinite weights, of which a BPE lattice has exactly one.
 
-        All other weights are 0, so the search goes depth first, long pieces first.
+        All other weights are 0, so the search goes depth first, long pieces
+        first. Every state has one path from the start too, so a state that was
+        left is never entered again.
         """
-        path, at, joins, arcs = [], 0, self.joins, self.arcs
-        open_arcs = [self.arcs_at(text, 0)]
-        while at < len(text):
-            if not open_arcs[-1]:
+        joins, arcs, size = self.joins, self.arcs, len(text)
+        path, at, before, left = [], 0, None, set()
+        choices = self.arcs_at(text, 0)
+        open_arcs = [choices]
+        while at < size:
+            if not choices:
+                left.add(at)
                 open_arcs.pop()
+                choices = open_arcs[-1]
                 at -= len(path.pop())
+                before = path[-1] if path and path[-1] in arcs else None
                 continue
-            piece = open_arcs[-1].pop()
-            if not path or piece not in arcs or path[-1] not in arcs or joins[path[-1], piece]:
+            piece = choices.pop()
+            end = at + len(piece)
+            if end not in left and (before is None or piece not in arcs or joins[before, piece]):
                 path.append(piece)
-                at += len(piece)
-                if at < len(text):
-                    open_arcs.append(self.arcs_at(text, at))
+                at, before = end, piece if piece in arcs else None
+                if at < size:
+                    choices = self.arcs_at(text, at)
+                    open_arcs.append(choices)
         return path
 
     def lightest_path(self, text: str) -> list[str]:
@@ -182,11 +188,6 @@ class Transducer:
         marked = (MARK if self.prefix and text else "") + text.replace(" ", MARK)
         return np.frombuffer(b"".join(map(self.paths.__getitem__, self.parts.findall(marked))), np.int32)
 
-    def decode(self, ids: list[int]) -> str:
-        """The text that the ids stand for."""
-        text = b"".join(map(self.surface.__getitem__, ids)).decode("utf-8", "replace")
-        return text[1:] if self.prefix and text.startswith(" ") else text
-
 
 def read_model(path: str) -> Transducer:
     """The compiled model of a file, for ``encode`` and ``decode``. It travels with the job."""
@@ -209,9 +210,15 @@ def decode(ids: Column, model: Transducer) -> Column:
 
     It equals the encoded text, but for U+2581, which comes back as a space.
     """
+    # The tasks get the pieces' bytes only, not the whole transducer.
+    surface, prefix = model.surface, model.prefix
+
+    def text_of(row: np.ndarray) -> str:
+        text = b"".join(map(surface.__getitem__, row.tolist())).decode("utf-8", "replace")
+        return text[1:] if prefix and text.startswith(" ") else text
 
     def texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for rows in batches:
-            yield pd.Series([None if r is None else model.decode(r.tolist()) for r in rows], dtype=object)
+            yield pd.Series([None if r is None else text_of(r) for r in rows], dtype=object)
 
     return F.pandas_udf(texts, "string")(ids)

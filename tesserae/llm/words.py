@@ -53,7 +53,7 @@ class WordMemo(dict):
     its memory and changes no value.
     """
 
-    def __init__(self, compute: Callable, limit: int = 300_000):
+    def __init__(self, compute: Callable, limit: int = 100_000):
         super().__init__()
         self.compute, self.limit = compute, limit
 
