@@ -28,6 +28,7 @@ from tesserae.llm.words import WordMemo
 
 MARK = "▁"
 UNIGRAM, BPE = 1, 2
+MAX_LENGTH = (1 << 31) - 1
 
 
 class Transducer:
@@ -55,8 +56,8 @@ class Transducer:
         alone = "".join(c for c in "\n\t\r" if not any(c in p for p in several))
         whole = any(re.search(f"[^{MARK}]{MARK}", p) for p in several)
         self.parts = re.compile(r"(?s).+" if whole else f"[{alone}]|{MARK}*[^{MARK}{alone}]+|{MARK}+" if alone else f"{MARK}*[^{MARK}]+|{MARK}+")
-        self.joins = WordMemo(self.join, limit=400_000)
-        self.paths = WordMemo(self.shortest_path, limit=400_000)
+        self.joins = WordMemo(self.join, limit=200_000)
+        self.paths = WordMemo(self.shortest_path, limit=200_000)
 
     @staticmethod
     def check(spec) -> None:
@@ -210,15 +211,8 @@ def decode(ids: Column, model: Transducer) -> Column:
 
     It equals the encoded text, but for U+2581, which comes back as a space.
     """
-    # The tasks get the pieces' bytes only, not the whole transducer.
-    surface, prefix = model.surface, model.prefix
-
-    def text_of(row: np.ndarray) -> str:
-        text = b"".join(map(surface.__getitem__, row.tolist())).decode("utf-8", "replace")
-        return text[1:] if prefix and text.startswith(" ") else text
-
-    def texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for rows in batches:
-            yield pd.Series([None if r is None else text_of(r) for r in rows], dtype=object)
-
-    return F.pandas_udf(texts, "string")(ids)
+    # One constant for all pieces: their bytes in hexadecimal, by id.
+    surface = F.split(F.lit(",".join(piece.hex() for piece in model.surface)), ",")
+    written = F.array_join(F.transform(ids, lambda i: F.element_at(surface, i + 1)), "")
+    text = F.make_valid_utf8(F.unhex(written).cast("string"))
+    return F.when(text.startswith(" "), F.substring(text, 2, MAX_LENGTH)).otherwise(text) if model.prefix else text
