@@ -38,11 +38,13 @@ def components(links: DataFrame) -> DataFrame:
         before = state
 
 
-def link_members(members: DataFrame, verify: Callable[[DataFrame], DataFrame], leaders: int = 2) -> DataFrame:
+def link_members(members: DataFrame, verify: Callable[[DataFrame], DataFrame], possible: str = "true", leaders: int = 2) -> DataFrame:
     """Groups of items that share a ``bucket`` and that ``verify`` confirms as alike.
 
     ``members`` has columns ``bucket`` and ``id``; ``verify`` takes pairs
-    (``a``, ``b``) and returns those that hold. First one member of each bucket
+    (``a``, ``b``) and returns those that hold. Members ``x`` and ``y`` for
+    which the SQL condition ``possible`` fails are no pair; it may use further
+    columns of theirs. First one member of each bucket
     meets all others, which links a large group of copies without pairing it
     up. This is repeated with other members, ``leaders`` times in all. What is
     then still apart is compared pair by pair, so that every two members of a
@@ -55,7 +57,7 @@ def link_members(members: DataFrame, verify: Callable[[DataFrame], DataFrame], l
             now = members.withColumn("of", F.col("id"))
         else:
             roots = groups.withColumnRenamed("node", "id")
-            now = members.join(roots, "id", "left").select("bucket", "id", F.coalesce("root", "id").alias("of"))
+            now = members.join(roots, "id", "left").withColumn("of", F.coalesce("root", "id"))
         leader = F.min_by(F.struct("id", "of"), F.xxhash64("id", F.lit(turn)))
         apart = now.groupBy("bucket").agg(F.min("of").alias("low"), F.max("of").alias("high"), leader.alias("leader")).where("low < high")
         if turn < leaders:
@@ -64,7 +66,7 @@ def link_members(members: DataFrame, verify: Callable[[DataFrame], DataFrame], l
             rest = now.join(apart.select("bucket"), "bucket")
             pairs = (
                 rest.alias("x").join(rest.alias("y"), "bucket")
-                .where("x.id < y.id and x.of != y.of").select("x.id", F.col("y.id").alias("other"))
+                .where(f"x.id < y.id and x.of != y.of and {possible}").select("x.id", F.col("y.id").alias("other"))
             )
         pairs = pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
         found = stored(verify(pairs), "links")

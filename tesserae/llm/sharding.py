@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tesserae.llm.words import packed, stored
 
-#: Keys in the sample, on average. Only the boundaries among them reach the driver.
+#: Keys in the sample, on average. The driver sorts them.
 SAMPLE_KEYS = 50_000
 RANGES_PER_SHARD = 64
 
@@ -25,9 +25,8 @@ def splitters(rows: DataFrame, total: int, ranges: int) -> np.ndarray:
     """Keys that cut ``rows`` into ``ranges`` ranges of like size, by a size-weighted sample."""
     draw = F.pmod(F.xxhash64("key", "salt", F.lit("sample")), F.lit(1 << 30)) / (1 << 30)
     sample = rows.where(draw < F.col("size") * (SAMPLE_KEYS / total))
-    shares = [i / ranges for i in range(1, ranges)]
-    found = sample.agg(F.percentile_approx("key", shares, 100 * ranges)).first()[0]
-    return np.unique(np.array(found or [], dtype=np.int64))
+    keys = np.sort(sample.select("key").toPandas()["key"].to_numpy(np.int64))
+    return np.unique(keys[np.arange(1, ranges) * len(keys) // ranges] if len(keys) else keys)
 
 
 def range_of(key: Column, boundaries: np.ndarray) -> Column:

@@ -5,7 +5,8 @@ words to learn from are labelled first: in a toxic document, those words that
 occur far more often in toxic documents than in others. The field learns
 weights of word, beginning and ending, and of the passage from tag to tag.
 Forward-backward gives every word's marginal chance to be toxic; a document's
-score follows from its expected number of toxic words.
+score follows from their sum. Chances are squared before, so that many words that
+are hardly suspicious don't make a long document toxic.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ TRAINING_CHARS = 50_000
 #: Labelled words occur in so many places of toxic documents, and so many times as often as in the others.
 LEAST_PLACES, LEAST_ODDS = 8, 15.0
 ROUNDS, RATE, DECAY = 60, 0.25, 1e-6
+#: Weight of suspicious words that any text may have: the score hardly tells lower weights apart.
+HARMLESS = 0.3
 #: Words of labelled documents whose chances are held at a time, about.
 WORDS_AT_ONCE = 500_000
 #: Words of which forward-backward takes one from each stretch at a time.
@@ -96,9 +99,9 @@ class ToxicityModel:
         return chance, (joint / joint.sum((0, 1))).sum(2) if len(a) else np.zeros((2, 2))
 
     def scored(self, expected: np.ndarray) -> np.ndarray:
-        """Document scores from 0 to 1 for expected numbers of toxic words."""
+        """Document scores from 0 to 1 for sums of squared chances."""
         slope, offset = self.scale
-        return 1 / (1 + np.exp(-(slope * np.log(expected + 1e-3) + offset)))
+        return 1 / (1 + np.exp(-(slope * np.log(expected + HARMLESS) + offset)))
 
 
 def labelled_words(words: np.ndarray, first: np.ndarray, label: np.ndarray, docs: np.ndarray) -> np.ndarray:
@@ -160,7 +163,7 @@ def fit(texts: list[str], toxic: np.ndarray) -> ToxicityModel:
     model.weights = weights.astype(np.float32)
     gain = weights[of_word].sum(1) + model.bias
     chance = np.concatenate([model.chances(gain[at[part]], first[part])[0] for part in parts])
-    model.scale = fit_scale(np.log(np.add.reduceat(chance, begin) + 1e-3), toxic)
+    model.scale = fit_scale(np.log(np.add.reduceat(chance**2, begin) + HARMLESS), toxic)
     return model
 
 
@@ -193,7 +196,7 @@ def learn(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
 
 
 def score(text: Column, model: ToxicityModel) -> Column:
-    """Score, expected toxic words and toxic spans (character offsets) of a whole text.
+    """Score, weight of toxic words and toxic spans (character offsets) of a whole text.
 
     A null or empty text has no toxic words.
     """
@@ -210,7 +213,7 @@ def score(text: Column, model: ToxicityModel) -> Column:
                 begin = (np.cumsum(lengths) - lengths)[lengths > 0]
                 first[begin] = True
                 chances, _ = model.chances(gain, first)
-                expected[lengths > 0] = np.add.reduceat(chances, begin)
+                expected[lengths > 0] = np.add.reduceat(chances**2, begin)
             spans, end = [], 0
             for t, n in zip(texts, lengths):
                 hits = set(np.flatnonzero(chances[end : end + n] >= 0.5).tolist())
