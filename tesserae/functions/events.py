@@ -1,8 +1,8 @@
 """Column expressions for raw chat events.
 
 A raw event is one line of text that normally holds one JSON object. The
-expressions here parse it once with ``from_json`` in permissive mode, so a bad
-line never fails a job: it is flagged instead.
+expressions here parse it once with ``from_json``. A bad line never fails a job:
+it is flagged instead.
 """
 
 from __future__ import annotations
@@ -11,24 +11,21 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CORRUPT_FIELD = "_corrupt_record"
-
 # Top-level keys read from every event. Nested objects (the edited message of
 # a message_changed event, the item of a reaction) are deliberately not read.
 EVENT_FIELDS = ("type", "subtype", "channel", "user", "text", "ts")
 
 MESSAGE_TYPE = "message"
 
-_BLANK_PATTERN = "^\\s*$"
+_BLANK_PATTERN = "(?U)^\\s*$"
 
 
 def event_schema(extra: T.StructType | None = None) -> T.StructType:
-    """Schema for ``from_json``: the event fields as strings plus the corrupt flag."""
+    """Schema for ``from_json``: the event fields as strings."""
     fields = [T.StructField(name, T.StringType()) for name in EVENT_FIELDS]
     if extra is not None:
         known = set(EVENT_FIELDS)
         fields += [f for f in extra.fields if f.name not in known]
-    fields.append(T.StructField(CORRUPT_FIELD, T.StringType()))
     return T.StructType(fields)
 
 
@@ -37,12 +34,15 @@ def parse_event(value: Column | str, extra: T.StructType | None = None) -> Colum
 
     Strings come out unchanged and other JSON values as their JSON text (a
     numeric ``text`` of 5 becomes ``"5"``); missing keys are null. A line that
-    is not one JSON object keeps its raw text in ``_corrupt_record``; an empty
-    line gives a null struct.
+    is not exactly one JSON object gives a null struct.
     """
     v = F.col(value) if isinstance(value, str) else value
-    return F.from_json(v, event_schema(extra),
-                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD})
+    bare = F.btrim(v, F.lit(" \t\r\n"))
+    # As the only element of an array, an object can have nothing before or after it.
+    alone = F.from_json(F.concat(F.lit("["), v, F.lit("]")), T.ArrayType(event_schema(extra)),
+                        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    one = F.get(F.filter(F.array(alone), lambda found: F.size(found) == 1), F.lit(0))
+    return F.when(bare.startswith("{") & bare.endswith("}"), F.get(one, F.lit(0)))
 
 
 def is_blank(value: Column | str) -> Column:
@@ -58,15 +58,14 @@ def is_corrupt(value: Column | str, parsed: Column | str) -> Column:
     ``null``) are corrupt; blank lines and valid objects of any type are not.
     """
     p = F.col(parsed) if isinstance(parsed, str) else parsed
-    return (~is_blank(value)) & (p.isNull() | p[CORRUPT_FIELD].isNotNull())
+    return ~is_blank(value) & p.isNull()
 
 
 def is_message(parsed: Column | str, event_type: str = MESSAGE_TYPE) -> Column:
     """True for a parsed object whose ``type`` equals ``event_type`` exactly
     (case matters) and whose ``text`` is present and not null."""
     p = F.col(parsed) if isinstance(parsed, str) else parsed
-    return F.coalesce((p[CORRUPT_FIELD].isNull()) & (p["type"] == F.lit(event_type))
-                      & p["text"].isNotNull(), F.lit(False))
+    return F.coalesce((p["type"] == F.lit(event_type)) & p["text"].isNotNull(), F.lit(False))
 
 
 def epoch_seconds_to_timestamp(ts: Column | str) -> Column:

@@ -30,7 +30,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import text as tx
-from ..session import spread
 from . import features as ft
 from .relational import keyed_sample
 
@@ -175,7 +174,7 @@ def kmeans_train(df: DataFrame, text_col: str = "text", k: int = 4, max_iter: in
         raise ValueError("k must be at least 2")
     if restarts < 1:
         raise ValueError("restarts must be at least 1")
-    rows = spread(df.select(text_col).where(F.col(text_col).isNotNull()))
+    rows = df.select(text_col).where(F.col(text_col).isNotNull())
     vectors = ft.with_feature_vector(rows, text_col, scheme, num_features, normalize,
                                      "features").select("features")
     vectors = vectors.persist()
@@ -203,19 +202,18 @@ def models_from_table(centres: DataFrame, model_id_col: str = "model_id") -> dic
     """Build models from a centres table with columns
     ``model_id, cluster, scheme, num_features, normalized, center``.
 
-    The table is small by construction (k rows per model); its size is
-    checked before it is brought to the driver.
+    Filter a table of many models to the wanted ones first: their size is
+    checked before they are brought to the driver.
     """
-    n = centres.count()
-    if n * ft.DEFAULT_NUM_FEATURES > 4 * MAX_MODEL_VALUES:
-        raise ValueError(f"centres table too large to load as models ({n} rows)")
-    rows = centres.dropDuplicates([model_id_col, "cluster"]).collect()
-    grouped: dict[int, list] = {}
-    for r in rows:
-        grouped.setdefault(r[model_id_col], []).append(r)
+    values = centres.agg(F.sum(F.size("center"))).first()[0] or 0
+    if values > 4 * MAX_MODEL_VALUES:
+        raise ValueError(f"centres too large to load as models ({values} values)")
+    grouped: dict[int, dict] = {}
+    for r in centres.collect():
+        grouped.setdefault(r[model_id_col], {})[r["cluster"]] = r  # Repeated rows are equal.
     models = {}
-    for mid, rs in grouped.items():
-        rs.sort(key=lambda r: r["cluster"])
+    for mid, by_cluster in grouped.items():
+        rs = [by_cluster[c] for c in sorted(by_cluster)]
         first = rs[0]
         models[mid] = CentreModel(tuple(tuple(float(v) for v in r["center"]) for r in rs),
                                   tuple(int(r["cluster"]) for r in rs), first["scheme"],
@@ -276,10 +274,11 @@ def model_save(spark: SparkSession, model: CentreModel, path: str) -> int:
     while fs.exists(jvm.org.apache.hadoop.fs.Path(target)):  # left by a failed save
         version += 1
         target = f"{path.rstrip('/')}/v-{version:06d}"
-    model.centres_frame(spark).coalesce(1).write.mode("errorifexists").parquet(target)
+    # The marker comes first, so that a save can be repeated if it fails from here on.
     if not is_model_path(spark, path):
         _write_small_file(spark, f"{path.rstrip('/')}/{MODEL_MARKER}",
                           json.dumps({"format": 1, "kind": "kmeans-centres"}))
+    model.centres_frame(spark).coalesce(1).write.mode("errorifexists").parquet(target)
     _write_small_file(spark, f"{target}.committed", json.dumps({"version": version}))
     return version
 

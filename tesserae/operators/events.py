@@ -51,17 +51,6 @@ def messages(df: DataFrame, value_col: str = "value", keep: tuple[str, ...] = ()
             .select(*keep, *[F.col("_p")[f].alias(f) for f in fields]))
 
 
-def filter_event_type(parsed: DataFrame, event_type: str = ev.MESSAGE_TYPE,
-                      type_col: str = "type") -> DataFrame:
-    """Rows of a parsed event table whose type equals ``event_type`` exactly."""
-    return parsed.where(F.col(type_col) == F.lit(event_type))
-
-
-def message_text(parsed: DataFrame, keep: tuple[str, ...] = (), text_col: str = "text") -> DataFrame:
-    """The text of parsed events, dropping those without one."""
-    return parsed.where(F.col(text_col).isNotNull()).select(*keep, text_col)
-
-
 def corrupt_events(df: DataFrame, value_col: str = "value") -> DataFrame:
     """The rows whose raw line is not blank and not one JSON object, columns unchanged."""
     parsed = with_parsed(df, value_col, tuple(df.columns))

@@ -48,7 +48,7 @@ def with_term_counts(df: DataFrame, text_col: str = "text", scheme: str = POLY31
         staged = (df.withColumn(units, tx.utf16_units(text_col))
                   .withColumn(buckets, tx.poly31_buckets(units, num_features))
                   .drop(units)
-                  .withColumn(ordered, F.array_sort(buckets))
+                  .withColumn(ordered, F.sort_array(buckets))
                   .drop(buckets)
                   .withColumn(starts, tx.run_starts(ordered)))
         null_text = F.col(text_col).isNull()
@@ -64,8 +64,7 @@ def with_term_counts(df: DataFrame, text_col: str = "text", scheme: str = POLY31
                                                    F.array().cast("array<string>")))
         hashed = HashingTF(inputCol=bigrams, outputCol=vec, numFeatures=num_features,
                            binary=False).transform(staged)
-        sparse = F.from_json(F.to_json(F.struct(F.col(vec).alias("v"))),
-                             "v struct<indices: array<int>, values: array<double>>")["v"]
+        sparse = F.unwrap_udt(vec)
         null_text = F.col(text_col).isNull()
         return (hashed.drop(bigrams)
                 .withColumn(vec, sparse)

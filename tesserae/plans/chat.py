@@ -83,15 +83,16 @@ def message_term_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def assign_clusters_messages(spark: SparkSession, base_dir: str, model_id: int = 1) -> DataFrame:
     """``recv_id, cluster``: every stored message labelled with a stored model."""
-    model = models_from_table(files.read_table(spark, base_dir, "model_centers"))[model_id]
+    centres = files.read_table(spark, base_dir, "model_centers")
+    model = models_from_table(centres.where(F.col("model_id") == model_id))[model_id]
     msgs = events.messages(chat(spark, base_dir, "recv_id", "value"), keep=("recv_id",),
                            fields=("text",))
     return assign_clusters(msgs, model, "text", keep=("recv_id",))
 
 
 def _micros(col: str):
-    # Feed timestamps carry no zone; they are read as UTC.
-    return F.unix_micros(F.col(col).cast("timestamp"))
+    # Feed timestamps carry no zone. They are UTC, whatever the session's zone is.
+    return F.unix_micros(F.concat(F.col(col).cast("timestamp_ntz").cast("string"), F.lit("Z")).cast("timestamp"))
 
 
 def redelivered_lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -107,9 +108,11 @@ def redelivered_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     feed = (files.read_table(spark, base_dir, "chat_events")
             .select("recv_id", "arrived_at", "value").where(~ev.is_blank("value"))
             .select("recv_id", "arrived_at", F.sha2("value", 256).alias("_key")))
-    firsts = feed.groupBy("_key").agg(F.min(F.struct("recv_id", "arrived_at")).alias("_first"))
+    firsts = (feed.groupBy("_key").agg(F.min(F.struct("recv_id", "arrived_at")).alias("_first"),
+                                       F.count(F.lit(1)).alias("_n"))
+              .where("_n > 1"))
     joined = feed.join(firsts, "_key").where(F.col("recv_id") > F.col("_first.recv_id"))
-    delay = (_micros("arrived_at") - F.unix_micros(F.col("_first.arrived_at").cast("timestamp")))
+    delay = _micros("arrived_at") - _micros("_first.arrived_at")
     return joined.select("recv_id", F.col("_first.recv_id").alias("first_recv_id"),
                          (delay / F.lit(1e6)).alias("delay_seconds"))
 
@@ -125,7 +128,8 @@ def message_lateness(spark: SparkSession, base_dir: str, late_after_seconds: int
                         ev.epoch_seconds_to_timestamp("ts").alias("event_time"))
     timed = timed.where(F.col("channel").isNotNull() & F.col("event_time").isNotNull())
     delay = (_micros("arrived_at") - F.unix_micros("event_time")) / F.lit(1e6)
-    return (timed.groupBy("channel", F.to_date("event_time").alias("day"))
+    day = F.date_from_unix_date(F.floor(F.unix_micros("event_time") / F.lit(86_400_000_000)).cast("int"))
+    return (timed.groupBy("channel", day.alias("day"))
             .agg(F.count(F.lit(1)).alias("messages"),
                  F.count_if(delay > late_after_seconds).cast("long").alias("late"),
                  F.max(delay).alias("max_delay_seconds")))

@@ -54,7 +54,7 @@ def corpus_bigram_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     even for the most common bigrams.
     """
     lines = corpus(spark, base_dir, "text")
-    sorted_bg = lines.select(F.array_sort(tx.char_bigrams("text")).alias("_s"))
+    sorted_bg = lines.select(F.sort_array(tx.char_bigrams("text")).alias("_s"))
     runs = sorted_bg.select(F.array_distinct("_s").alias("_b"),
                             tx.run_lengths(tx.run_starts("_s"), F.size("_s")).alias("_n"))
     pairs = runs.select(F.inline(F.arrays_zip(F.col("_b").alias("bigram"),
@@ -63,6 +63,23 @@ def corpus_bigram_totals(spark: SparkSession, base_dir: str) -> DataFrame:
                                        F.count(F.lit(1)).alias("lines"))
 
 
+def corpus_language_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``language, lines, characters, bigrams``: how much text, and how many
+    distinct bigrams, the corpus has in each language.
+
+    Bigrams are made distinct per line and per task before the shuffle.
+    """
+    lines = corpus(spark, base_dir, "source_file", "text").withColumn("language", language_of())
+    sizes = lines.groupBy("language").agg(F.count(F.lit(1)).alias("lines"),
+                                          F.sum(F.length("text")).alias("characters"))
+    bigrams = (lines.select("language", F.explode(F.array_distinct(tx.char_bigrams("text"))).alias("bigram"))
+               .distinct().groupBy("language").agg(F.count(F.lit(1)).alias("bigrams")))
+    return (sizes.join(bigrams.withColumnRenamed("language", "_of"),
+                       F.col("language").eqNullSafe(F.col("_of")), "left")
+            .select("language", "lines", "characters",
+                    F.coalesce("bigrams", F.lit(0)).cast("long").alias("bigrams")))
+
+
 def corpus_duplicate_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """``text, occurrences, files`` for every exact text found on two or more lines."""
     lines = files.read_table(spark, base_dir, "corpus_lines").select("text", "source_file")
@@ -121,3 +138,11 @@ FROM corpus_lines GROUP BY text HAVING count(*) >= 2"""
 KEYED_SAMPLE_CORPUS_SQL = """
 SELECT line_id, text FROM corpus_lines
 WHERE ('0x' || left(md5(line_id::VARCHAR), 8))::BIGINT / 4294967296.0 < 0.1"""
+
+CORPUS_LANGUAGE_LINES_SQL = r"""
+WITH l AS (SELECT string_split(source_file, '/')[2] AS language, text FROM corpus_lines),
+b AS (SELECT DISTINCT language, substr(text, i::BIGINT, 2) AS bigram
+      FROM l, unnest(range(1, greatest(length(text), 2))) r(i) WHERE length(text) > 0)
+SELECT language, count(*)::BIGINT AS lines, sum(length(text))::BIGINT AS characters,
+       (SELECT count(*) FROM b WHERE b.language = l.language)::BIGINT AS bigrams
+FROM l GROUP BY language"""

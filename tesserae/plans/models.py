@@ -18,7 +18,8 @@ NORMALIZED_MODEL = 3
 
 def stored_model(spark: SparkSession, base_dir: str, model_id: int) -> cl.CentreModel:
     """One model of the ``model_centers`` table."""
-    models = cl.models_from_table(files.read_table(spark, base_dir, "model_centers"))
+    centres = files.read_table(spark, base_dir, "model_centers")
+    models = cl.models_from_table(centres.where(F.col("model_id") == model_id))
     if model_id not in models:
         raise KeyError(f"no model {model_id} in model_centers")
     return models[model_id]
@@ -78,9 +79,7 @@ def sample_predictions(spark: SparkSession, base_dir: str, fraction: float = 0.1
 
 def model_centers_explode(spark: SparkSession, base_dir: str) -> DataFrame:
     """``model_id, cluster, bucket, value``: the non-zero weights of every stored centre."""
-    centres = files.read_table(spark, base_dir, "model_centers").dropDuplicates(
-        ["model_id", "cluster"])
-    return cl.explode_centres(centres)
+    return cl.explode_centres(files.read_table(spark, base_dir, "model_centers"))
 
 
 def save_and_reload(spark: SparkSession, models: dict[int, cl.CentreModel],
@@ -142,10 +141,11 @@ def _train_and_label(spark: SparkSession, base_dir: str, normalize: bool,
     saved = cl.model_load(spark, path)
     lines = corpus(spark, base_dir, *dict.fromkeys(keep + ("line_id", "text")))
     if preview:
+        # The whole labelled sample is a table beside the model; a few of its lines are shown.
         sample = cl.sample_predictions(lines.select("line_id", "text"), saved, "line_id", "text")
-        print("Prediction examples:")
-        for row in sample.limit(20).collect():
-            print((row["text"], row["cluster"]))
+        sample.write.parquet(f"{path}-sample")
+        print(f"Lines and their clusters, from the sample in {path}-sample:")
+        spark.read.parquet(f"{path}-sample").select("text", "cluster").show(20)
     return cl.assign_clusters(lines, saved, "text", keep=keep)
 
 

@@ -2,7 +2,7 @@
 
 Each job takes the landing directory and a work folder (for checkpoints and
 outputs), runs the stream over everything that has landed (``availableNow``:
-all pending files, in bounded micro-batches, then stop) and returns the
+all pending files, then stop; ``max_files_per_trigger`` bounds a micro-batch) and returns the
 job's output read back as a DataFrame. Run against the same work folder again,
 a job resumes from its checkpoint and processes only new files; pass
 ``available_now=False`` to keep a job running on a fixed trigger instead.
@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators import clustering as cl
+from ..operators import events as evo
 from ..sources.events import event_stream
 from ..streaming import pipelines as pl
 from ..streaming import sinks as sk
@@ -35,7 +36,7 @@ def finish(query: StreamingQuery) -> None:
 
 
 def chat_event_stream_read(spark: SparkSession, landing: str, work: str,
-                           max_files_per_trigger: int | None = 64) -> DataFrame:
+                           max_files_per_trigger: int | None = None) -> DataFrame:
     """``value``: every landed line once, unparsed, stored by a checkpointed file sink."""
     stream = event_stream(spark, landing, max_files_per_trigger)
     out = f"{work}/lines"
@@ -47,7 +48,7 @@ def chat_event_stream_read(spark: SparkSession, landing: str, work: str,
 
 
 def chat_archive_stream(spark: SparkSession, landing: str, work: str, prefix: str | None = None,
-                        max_files_per_trigger: int | None = 64,
+                        max_files_per_trigger: int | None = None,
                         emit=None) -> DataFrame:
     """Archive the landed feed batch by batch; ``batch_id, value`` read back from the archive."""
     prefix = prefix or f"{work}/archive/batch"
@@ -61,15 +62,13 @@ def _prediction_table_sink(prefix: str) -> sk.BatchFn:
     """Lossless companion of the text predictions: ``line, text, cluster`` as Parquet."""
     def sink(df: DataFrame, batch_id: int) -> None:
         target = sk.batch_dir(prefix, batch_id)
-        if sk.batch_committed(df.sparkSession, target):
-            return
         (df.select(sk.prediction_line("text", "cluster").alias("line"), "text", "cluster")
          .write.mode("overwrite").parquet(target))
     return sink
 
 
 def chat_live_scoring(spark: SparkSession, landing: str, model_path: str, work: str,
-                      fmt: str = "parquet", max_files_per_trigger: int | None = 64,
+                      fmt: str = "parquet", max_files_per_trigger: int | None = None,
                       emit=None) -> DataFrame:
     """Label every landed message with the model stored at ``model_path``;
     ``text, cluster`` read back from the per-batch prediction folders."""
@@ -82,7 +81,7 @@ def chat_live_scoring(spark: SparkSession, landing: str, model_path: str, work:
 
 
 def prediction_text_lines(spark: SparkSession, landing: str, model_path: str, work: str,
-                          max_files_per_trigger: int | None = 64, emit=None) -> DataFrame:
+                          max_files_per_trigger: int | None = None, emit=None) -> DataFrame:
     """Write predictions as ``(text,cluster)`` text lines per batch, plus a lossless
     Parquet copy of each line; ``line`` read back from the Parquet copy."""
     model = cl.model_load(spark, model_path)
@@ -92,6 +91,8 @@ def prediction_text_lines(spark: SparkSession, landing: str, model_path: str, wo
     scored = pl.scored_messages(stream, model)
     sink = sk.fan_out(sk.batch_preview_sink(10, emit), sk.prediction_sink(text_prefix, "text"),
                       _prediction_table_sink(table_prefix))
+    for prefix in (text_prefix, table_prefix):
+        pl.guard_output(spark, f"{work}/checkpoint", f"{prefix}-*")
     finish(pl._start(scored, sink, f"{work}/checkpoint", None, True))
     return spark.read.schema("line string, text string, cluster int").parquet(
         f"{table_prefix}-*").select("line")
@@ -105,7 +106,7 @@ def _run_totals(spark: SparkSession, agg: DataFrame, work: str, keys: list[str],
 
 
 def stream_cluster_counts(spark: SparkSession, landing: str, model_path: str, work: str,
-                          max_files_per_trigger: int | None = 64) -> DataFrame:
+                          max_files_per_trigger: int | None = None) -> DataFrame:
     """``cluster, messages``: running message counts per cluster of a stored model."""
     model = cl.model_load(spark, model_path)
     stream = event_stream(spark, landing, max_files_per_trigger)
@@ -114,7 +115,7 @@ def stream_cluster_counts(spark: SparkSession, landing: str, model_path: str, wo
 
 
 def stream_event_type_counts(spark: SparkSession, landing: str, work: str,
-                             max_files_per_trigger: int | None = 64) -> DataFrame:
+                             max_files_per_trigger: int | None = None) -> DataFrame:
     """``event_type, events``: running counts of valid objects by exact type."""
     stream = event_stream(spark, landing, max_files_per_trigger)
     return _run_totals(spark, pl.event_type_totals(stream), work, ["event_type"],
@@ -122,7 +123,7 @@ def stream_event_type_counts(spark: SparkSession, landing: str, work: str,
 
 
 def stream_channel_minute_counts(spark: SparkSession, landing: str, work: str,
-                                 max_files_per_trigger: int | None = 64,
+                                 max_files_per_trigger: int | None = None,
                                  lateness: str | None = None) -> DataFrame:
     """``channel, minute, messages``: running counts by the message's own minute."""
     stream = event_stream(spark, landing, max_files_per_trigger)
@@ -131,22 +132,25 @@ def stream_channel_minute_counts(spark: SparkSession, landing: str, work: str,
 
 
 def stream_message_dedup(spark: SparkSession, landing: str, work: str,
-                         max_files_per_trigger: int | None = 64) -> DataFrame:
+                         max_files_per_trigger: int | None = None) -> DataFrame:
     """``recv_id, channel, ts, text``: the first arrival of each message identity.
 
     The landing files carry the receive sequence with each raw line
-    (``recv_id, value``), which defines arrival order.
+    (``recv_id, value``), which defines arrival order. The stream remembers a
+    digest and the smallest ``recv_id`` of each identity; the texts are read
+    from the landing files afterwards.
     """
     stream = event_stream(spark, landing, max_files_per_trigger, fmt="parquet",
                           schema=RECEIVED_SCHEMA)
     first = _run_totals(spark, pl.first_arrivals(stream), work, ["identity"],
-                        "identity string, first struct<recv_id: bigint, channel: string, "
-                        "ts: string, text: string>")
-    return first.select("first.recv_id", "first.channel", "first.ts", "first.text")
+                        "identity string, recv_id long")
+    landed = spark.read.schema(RECEIVED_SCHEMA).parquet(landing)
+    messages = evo.messages(landed, keep=("recv_id",), fields=("channel", "ts", "text"))
+    return messages.join(first.select("recv_id"), "recv_id", "left_semi")
 
 
 def train_then_score_stream(spark: SparkSession, training: DataFrame, landing: str, work: str,
-                            k: int = 4, seed: int = 42, max_files_per_trigger: int | None = 64,
+                            k: int = 4, seed: int = 42, max_files_per_trigger: int | None = None,
                             emit=None) -> DataFrame:
     """Train on ``training.text``, save the model, then label the landed feed with it.
 

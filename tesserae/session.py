@@ -26,6 +26,9 @@ def build_session(master: str | None = None, app_name: str = "tesserae",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
+        # Keeps the state of long-running streams on disk instead of in the heap.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
     if shuffle_partitions:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
@@ -38,13 +41,16 @@ def build_session(master: str | None = None, app_name: str = "tesserae",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
-    It is read from ``spark.checkpoint.dir``. Only when that is unset (a
-    local session, as in tests) is a fresh local folder created and set.
+    It is read from ``spark.checkpoint.dir``. A local session without it gets
+    a fresh local folder; on a cluster, where executors could not see such a
+    folder, it must be set.
     """
     path = spark.conf.get(CHECKPOINT_CONF, None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         path = tempfile.mkdtemp(prefix="run-")
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
@@ -55,23 +61,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/tesserae/{name}-{uuid.uuid4().hex[:12]}"
 
 
-SPREAD_LIMIT = 64
+SPREAD_CONF = "spark.tesserae.inputPartitions"
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a narrow batch input over the cluster before heavy per-row work.
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Deal an input out to ``partitions`` tasks before heavy per-row work.
 
-    Only an input with fewer scan partitions than ``min_partitions`` (default:
-    the cluster's parallelism, at most 64) is repartitioned -- a file with a
-    single row group would otherwise run all its text work in one task. Such
-    an input is small (a few row groups), so the extra shuffle is cheap; a
-    large input already has many scan partitions and is returned as is.
+    The count comes from the caller or from the session setting
+    ``spark.tesserae.inputPartitions``. Without either, the scan's own
+    partitions are kept, which is right for tables of many files or row groups.
     Streaming inputs are returned unchanged.
     """
-    if df.isStreaming:
-        return df
-    spark = df.sparkSession
-    want = min_partitions or min(spark.sparkContext.defaultParallelism, SPREAD_LIMIT)
-    if df.rdd.getNumPartitions() < want:
-        return df.repartition(want)
-    return df
+    partitions = partitions or int(df.sparkSession.conf.get(SPREAD_CONF, "0"))
+    return df.repartition(partitions) if partitions and not df.isStreaming else df

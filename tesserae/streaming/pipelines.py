@@ -35,16 +35,11 @@ def checkpoint_is_fresh(spark: SparkSession, checkpoint: str) -> bool:
     return len(fs.listStatus(p)) == 0
 
 
-def prefix_has_output(spark: SparkSession, prefix: str) -> bool:
-    """True when any ``<prefix>-*`` folder exists."""
-    fs, p, jvm = sk._fs_path(spark, f"{prefix}-*")
-    found = fs.globStatus(p)
-    return found is not None and len(found) > 0
-
-
-def _guard_prefix(spark: SparkSession, checkpoint: str, prefix: str | None) -> None:
-    if prefix and checkpoint_is_fresh(spark, checkpoint) and prefix_has_output(spark, prefix):
-        raise ValueError(f"{prefix}-* already holds output but the checkpoint {checkpoint} "
+def guard_output(spark: SparkSession, checkpoint: str, pattern: str) -> None:
+    """Refuse a new checkpoint while folders matching ``pattern`` hold older output."""
+    fs, p, _ = sk._fs_path(spark, pattern)
+    if checkpoint_is_fresh(spark, checkpoint) and fs.globStatus(p):
+        raise ValueError(f"{pattern} already holds output but the checkpoint {checkpoint} "
                          "is new; batch ids would restart at 0 and mix with old output")
 
 
@@ -75,7 +70,8 @@ def archive_stream(stream: DataFrame, checkpoint: str, prefix: str | None = None
     already holds output is refused.
     """
     spark = stream.sparkSession
-    _guard_prefix(spark, checkpoint, prefix)
+    if prefix:
+        guard_output(spark, checkpoint, f"{prefix}-*")
     outputs = [sk.batch_preview_sink(preview_rows, emit)]
     if prefix:
         outputs.append(sk.batch_text_sink(prefix))
@@ -113,7 +109,8 @@ def score_stream(stream: DataFrame, model: CentreModel, checkpoint: str,
     ``parquet``). The model is compiled into the query and never updated.
     """
     spark = stream.sparkSession
-    _guard_prefix(spark, checkpoint, prefix)
+    if prefix:
+        guard_output(spark, checkpoint, f"{prefix}-*")
     outputs = [sk.batch_preview_sink(preview_rows, emit)]
     if prefix:
         outputs.append(sk.prediction_sink(prefix, fmt))
@@ -124,7 +121,11 @@ def score_stream(stream: DataFrame, model: CentreModel, checkpoint: str,
 def running_aggregate(agg: DataFrame, log_path: str, checkpoint: str,
                       trigger: str | None = DEFAULT_TRIGGER,
                       available_now: bool = False) -> StreamingQuery:
-    """Run a streaming aggregation in ``update`` mode into an update log at ``log_path``."""
+    """Run a streaming aggregation in ``update`` mode into an update log at ``log_path``.
+
+    Starting a new checkpoint over a log that is in use is refused.
+    """
+    guard_output(agg.sparkSession, checkpoint, f"{log_path}/batch=*")
     return _start(agg, sk.update_log_sink(log_path), checkpoint, trigger, available_now,
                   output_mode="update")
 
@@ -174,13 +175,12 @@ def channel_minute_totals(stream: DataFrame, lateness: str | None = None) -> Dat
 def first_arrivals(stream: DataFrame, order_col: str = "recv_id") -> DataFrame:
     """Streaming first arrival of each message identity (its ``channel`` and ``ts``).
 
-    The kept line is the one with the smallest ``order_col``, whatever the
-    batching: state holds the smallest seen per identity. Messages lacking a
-    channel or ts are each their own identity, so all are kept.
+    Gives a digest of each identity and its smallest ``order_col``, whatever
+    the batching; state holds no text. Messages lacking a channel or ts are
+    each their own identity, so all are kept.
     """
-    msgs = evo.messages(stream, keep=(order_col,), fields=("channel", "ts", "text"))
+    msgs = evo.messages(stream, keep=(order_col,), fields=("channel", "ts"))
     identity = F.when(F.col("channel").isNotNull() & F.col("ts").isNotNull(),
                       F.to_json(F.struct("channel", "ts"))).otherwise(
         F.concat(F.lit("#"), F.col(order_col).cast("string")))
-    first = F.min(F.struct(order_col, "channel", "ts", "text")).alias("first")
-    return msgs.groupBy(identity.alias("identity")).agg(first)
+    return msgs.groupBy(F.md5(identity).alias("identity")).agg(F.min(order_col).alias(order_col))

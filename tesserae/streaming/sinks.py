@@ -2,10 +2,10 @@
 
 Every sink is a function ``(batch_df, batch_id) -> None``. Output for a
 batch goes to a folder named after the batch id, which is the same when a
-batch is replayed after a failure; a folder that an earlier attempt finished
-(it has ``_SUCCESS``) is left alone, and a half-written one is replaced. That
-makes every sink idempotent, which together with a replayable source and a
-checkpoint gives exactly-once output.
+batch is replayed after a failure; what an earlier attempt left there is
+replaced. A replay always runs in full, as Spark must compute the batch again to
+commit the state of aggregations. That makes every sink idempotent, which
+together with a replayable source and a checkpoint gives exactly-once output.
 """
 
 from __future__ import annotations
@@ -29,11 +29,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def batch_committed(spark: SparkSession, folder: str) -> bool:
-    """True when ``folder`` holds a finished Spark write (its ``_SUCCESS`` file)."""
-    return path_exists(spark, f"{folder}/_SUCCESS")
-
-
 def batch_dir(prefix: str, batch_id: int) -> str:
     return f"{prefix}-{batch_id}"
 
@@ -45,8 +40,6 @@ def batch_text_sink(prefix: str, value_col: str = "value") -> BatchFn:
     """
     def sink(df: DataFrame, batch_id: int) -> None:
         target = batch_dir(prefix, batch_id)
-        if batch_committed(df.sparkSession, target):
-            return
         df.select(F.col(value_col).cast("string").alias("value")).write.mode(
             "overwrite").option("lineSep", "\n").text(target)
     return sink
@@ -93,8 +86,6 @@ def prediction_sink(prefix: str, fmt: str = "text", text_col: str = "text",
 
     def sink(df: DataFrame, batch_id: int) -> None:
         target = batch_dir(prefix, batch_id)
-        if batch_committed(df.sparkSession, target):
-            return
         if fmt == "text":
             prediction_lines(df, text_col, cluster_col).write.mode("overwrite").text(target)
         else:
@@ -110,8 +101,6 @@ def update_log_sink(path: str) -> BatchFn:
     """
     def sink(df: DataFrame, batch_id: int) -> None:
         target = f"{path}/batch={batch_id}"
-        if batch_committed(df.sparkSession, target):
-            return
         df.write.mode("overwrite").parquet(target)
     return sink
 

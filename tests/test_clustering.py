@@ -80,16 +80,26 @@ def test_save_load_roundtrip_and_versions(spark, workdir):
     assert cl.model_load(spark, path) == new
 
 
-def test_save_refuses_foreign_path_and_keeps_old_model_on_failure(spark, workdir):
+def test_save_refuses_foreign_path_and_keeps_old_model_on_failure(spark, workdir, monkeypatch):
     foreign = f"{workdir}/not-a-model"
     spark.range(1).write.parquet(foreign)
     model = cl.CentreModel((centre(b1=1.0), centre(b2=1.0)), (0, 1))
     with pytest.raises(ValueError):
         cl.model_save(spark, model, foreign)
     path = f"{workdir}/model"
-    cl.model_save(spark, model, path)
-    with pytest.raises(ValueError):
-        cl.model_save(spark, cl.CentreModel((centre(),), (0,), scheme="other"), path)
+
+    def breaks(self, spark):
+        """Centres whose write fails in the task."""
+        return spark.range(1).select(F.raise_error(F.lit("disk full")).alias("cluster"))
+
+    for stored in (False, True):
+        with monkeypatch.context() as patch:
+            patch.setattr(cl.CentreModel, "centres_frame", breaks)
+            with pytest.raises(Exception, match="disk full"):
+                cl.model_save(spark, model, path)
+        if stored:
+            assert cl.model_load(spark, path) == model
+        cl.model_save(spark, model, path)
     assert cl.model_load(spark, path) == model
 
 

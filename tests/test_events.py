@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date
+
+import pytest
 from pyspark.sql import functions as F
 
 from tesserae.operators import events as evo
+from tesserae.plans import chat
 from tesserae.streaming.pipelines import channel_minute_totals
 
 # Made-up raw feed lines for the test, covering the odd shapes a feed delivers.
@@ -28,6 +32,14 @@ CASES = [
     ("", None, None, False, False),
     ("   ", None, None, False, False),
     ("\t", None, None, False, False),
+    ("\u00a0\u2003", None, None, False, False),
+    ('  {"type":"message","text":"padded"}\r', "message", "padded", False, True),
+    ('{"type":"message","text":"x"} trailing', None, None, True, False),
+    ('{"type":"message","text":"x"}{"type":"hello"}', None, None, True, False),
+    ('{"type":"message","text":"x"},{"type":"hello"}', None, None, True, False),
+    ("{'type':'message','text':'x'}", None, None, True, False),
+    ('{"type":"message","text":NaN}', None, None, True, False),
+    ('{"type":"message","text":"cut","item":{"a":1}', None, None, True, False),
     ('{"type":"message","text":"caf\\u00e9 \\ud83d\\ude00"}', "message", "café 😀", False, True),
 ]
 
@@ -56,7 +68,7 @@ def test_corrupt_events_copy_rows_unchanged(spark):
 
 def test_event_type_counts(spark):
     got = {r["event_type"]: r["events"] for r in evo.event_type_counts(_feed(spark)).collect()}
-    assert got == {"message": 7, "Message": 1, None: 1}
+    assert got == {"message": 8, "Message": 1, None: 1}
 
 
 def test_channel_minutes_use_message_time(spark):
@@ -70,3 +82,22 @@ def test_channel_minutes_use_message_time(spark):
     got = {(r["channel"], r["minute"].isoformat()): r["messages"]
            for r in channel_minute_totals(df).collect()}
     assert got == {("C1", "2026-03-02T00:02:00"): 2, ("C1", "2026-03-01T21:20:00"): 1}
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
+def test_delays_do_not_depend_on_the_session_time_zone(spark, workdir, zone):
+    # Made-up messages: the second arrives ten minutes late, the third is the first one again.
+    line = '{"type":"message","channel":"C1","text":"a","ts":"1773018000.0"}'
+    late = '{"type":"message","channel":"C1","text":"b","ts":"1773018001.0"}'
+    rows = [(1, "2026-03-09 01:00:00", line), (2, "2026-03-09 01:10:01", late), (3, "2026-03-09 09:00:00", line)]
+    feed = spark.createDataFrame(rows, "recv_id long, at string, value string")
+    feed.select("recv_id", F.col("at").cast("timestamp_ntz").alias("arrived_at"), "value").write.parquet(f"{workdir}/chat_events.parquet")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        again = chat.redelivered_lines(spark, workdir).collect()
+        lateness = chat.message_lateness(spark, workdir).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert [tuple(r) for r in again] == [(3, 1, 28_800.0)]
+    assert [tuple(r) for r in lateness] == [("C1", date(2026, 3, 9), 3, 2, 28_800.0)]

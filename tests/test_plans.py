@@ -35,6 +35,7 @@ CASES = [
     (corpus.normalized_term_weights, corpus.NORMALIZED_TERM_WEIGHTS_SQL),
     (corpus.corpus_bigram_totals, corpus.CORPUS_BIGRAM_TOTALS_SQL),
     (corpus.corpus_duplicate_lines, corpus.CORPUS_DUPLICATE_LINES_SQL),
+    (corpus.corpus_language_lines, corpus.CORPUS_LANGUAGE_LINES_SQL),
     (corpus.keyed_sample_corpus, corpus.KEYED_SAMPLE_CORPUS_SQL),
     (models.assign_clusters_corpus, models.ASSIGN_CLUSTERS_CORPUS_SQL),
     (models.assign_clusters_tied_model, models.ASSIGN_CLUSTERS_TIED_MODEL_SQL),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -138,3 +139,42 @@ def test_dedup_keeps_smallest_receive_id(spark, workdir):
     spark.createDataFrame(rows[2:], "recv_id long, value string").write.parquet(f"{landing}/b")
     got = streams.stream_message_dedup(spark, f"{landing}/*", f"{workdir}/d")
     assert sorted(r["recv_id"] for r in got.collect()) == [3, 5, 7, 8]
+
+
+@pytest.mark.parametrize("job", [streams.stream_event_type_counts, streams.stream_cluster_counts,
+                                 streams.stream_channel_minute_counts, streams.stream_message_dedup,
+                                 streams.chat_archive_stream, streams.chat_live_scoring])
+def test_a_crash_after_the_output_was_written_loses_and_repeats_nothing(spark, workdir, monkeypatch, job):
+    landing, model_path = f"{workdir}/landing", f"{workdir}/model"
+    # Made-up messages with all fields.
+    events = [f'{{"type":"message","channel":"C{i % 2}","ts":"{i % 3}.5","text":"t{i}"}}' for i in range(6)]
+    if job is streams.stream_message_dedup:
+        spark.createDataFrame(list(enumerate(events)), "recv_id long, value string").write.parquet(landing)
+    else:
+        _land(landing, "ev-1.jsonl", events)
+    cl.model_save(spark, _model(), model_path)
+    args = [landing, model_path] if job in (streams.stream_cluster_counts, streams.chat_live_scoring) else [landing]
+    want = Counter(job(spark, *args, f"{workdir}/whole").collect())
+
+    start = pl._start
+
+    def crashing(df, fn, *rest, **options):
+        def write_then_die(batch, batch_id):
+            fn(batch, batch_id)
+            raise RuntimeError("killed")
+        return start(df, write_then_die, *rest, **options)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(pl, "_start", crashing)
+        with pytest.raises(Exception, match="killed"):
+            job(spark, *args, f"{workdir}/crashed")
+    assert Counter(job(spark, *args, f"{workdir}/crashed").collect()) == want
+
+
+def test_fresh_checkpoint_refuses_used_update_log(spark, workdir):
+    landing = f"{workdir}/landing"
+    _land(landing, "ev-1.jsonl", EVENTS)
+    streams.stream_event_type_counts(spark, landing, f"{workdir}/c")
+    with pytest.raises(ValueError, match="already holds output"):
+        pl.running_aggregate(pl.event_type_totals(event_stream(spark, landing)), f"{workdir}/c/updates",
+                             f"{workdir}/other", available_now=True)
