@@ -41,9 +41,15 @@ RESULT = "score double, toxic_words double, spans array<struct<start: int, end:
 WORDS = re.compile(r"\S+")
 
 
+def plain_form(word: str) -> str:
+    """A word without case and punctuation."""
+    word = word.lower()
+    return word if word.isalnum() else re.sub(r"[\W_]+", "", word)
+
+
 def features(word: str) -> tuple[int, int, int]:
     """Hashed features of a word: itself, its beginning and its ending, without case and punctuation."""
-    plain = re.sub(r"[\W_]+", "", word.lower()) or word
+    plain = plain_form(word) or word
     return tuple(crc32(f.encode()) % FEATURES for f in (plain, f"^{plain[:4]}", f"{plain[-4:]}$"))
 
 
@@ -135,7 +141,7 @@ def fit(texts: list[str], toxic: np.ndarray) -> ToxicityModel:
     label = np.repeat(toxic, lengths)
 
     plain: defaultdict[str, int] = defaultdict(lambda: len(plain))
-    of_plain = np.array([plain[re.sub(r"[\W_]+", "", w.lower())] for w in number])
+    of_plain = np.array([plain[plain_form(w)] for w in number])
     marked = labelled_words(of_plain[at], first, label, np.bincount(toxic))
     marked = marked[marked != plain[""]]
     of_word = np.array([features(w) for w in number])

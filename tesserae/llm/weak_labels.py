@@ -96,6 +96,8 @@ def posteriors(counts: dict[str, int]) -> dict[str, float]:
 
 def shape(word: str) -> str:
     """A word's form: capitals, small letters, digits and the other characters as they are, runs shortened."""
+    if word.isalpha() and word.islower():
+        return "aa"[: len(word)]
     form = re.sub(r"[^\W\d_]", lambda m: "A" if m[0].isupper() else "a", word)
     return re.sub(r"(.)\1+", r"\1\1", re.sub(r"\d", "9", form))
 
