@@ -70,6 +70,8 @@ def measure(text: str | None, compressor: zstandard.ZstdCompressor) -> tuple:
     if band := next((b for b in reversed(BANDS) if size >= b[0]), None):
         ratio = len(compressor.compress(data)) / size
         chunks = [data[i : i + CHUNK_BYTES] for i in range(0, size - CHUNK_BYTES + 1, CHUNK_BYTES)]
+        if chunks and size % CHUNK_BYTES:
+            chunks.append(data[-CHUNK_BYTES:])  # The rest, filled up from the chunk before.
         low, high = CHUNK_LIMITS
         outside = sum(not low <= len(compressor.compress(c)) / CHUNK_BYTES <= high for c in chunks)
         bad = outside / len(chunks) if chunks else 0.0

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import base64
 import random
 import re
 from collections import Counter
@@ -44,3 +45,12 @@ def test_prose_stays_while_repetition_and_noise_go(documents, prose):
     found = judged(documents([(1, prose(1, 100)), (2, prose(2, 5000)), (3, noise), (4, stutter), (5, mostly_noise)]))
     assert [found[i]["kept"] for i in range(1, 6)] == [True, True, False, False, False]
     assert judged(documents([])) == {}
+
+
+def test_noise_after_the_last_full_chunk_counts(documents, prose):
+    # Made-up noise that looks like encoded binary data.
+    noise = base64.b64encode(random.Random(8).randbytes(1455)).decode()
+    start = prose(6, 400)[: rules.CHUNK_BYTES]
+    found = judged(documents([(1, start + noise), (2, start + prose(7, 400)[: len(noise)]), (3, start)]))
+    assert [found[i]["kept"] for i in (1, 2, 3)] == [False, True, True]
+    assert [found[i]["bad_chunks"] for i in (1, 2, 3)] == [0.5, 0, 0]
