@@ -17,11 +17,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tesserae.llm.words import bounded_sample
-
 BUCKETS = 1 << 16
-#: Labelled documents that the likelihoods are learned from, at most.
-TRAINING_ROWS = 20_000
+#: Different texts that the likelihoods of each language are learned from: about so many at most.
+TRAINING_TEXTS = 20_000
 ROUNDS = 15
 #: A further language must raise the log-likelihood by this much for each unit of log(words + 1).
 PENALTY = 4.0
@@ -90,9 +88,16 @@ class LanguageModel:
 
 
 def learn(docs: DataFrame, lang: str = "lang", text: str = "text") -> LanguageModel:
-    """Learn the languages of labelled ``docs``; rows without a language or text teach nothing."""
+    """Learn the languages of labelled ``docs``; rows without a language or text teach nothing.
+
+    A text counts once for each language that it is labelled with. A language
+    with more than ``TRAINING_TEXTS`` texts is learned from about so many of
+    them, picked by a hash of the text, and any other from all of its texts.
+    """
     rows = docs.select(F.col(lang).alias("lang"), F.col(text).alias("text")).where("lang is not null and text is not null")
-    sample = bounded_sample(rows, F.col("text"), TRAINING_ROWS)
+    sizes = rows.groupBy("lang").agg(F.approx_count_distinct("text", 0.01).alias("texts"))
+    place = F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1 << 30)) / (1 << 30)
+    sample = rows.join(F.broadcast(sizes), "lang").where(place * F.col("texts") < TRAINING_TEXTS).select("lang", "text").distinct()
     counts = sample.mapInPandas(count_trigrams, "lang string, bucket long, n long")
     table = counts.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
     names = sorted(table["lang"].unique())

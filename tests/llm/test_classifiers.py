@@ -63,3 +63,11 @@ def test_mixed_documents_show_all_their_languages(spark, prose):
     assert [found[i]["lang_pred"] for i in range(7)] == ["north", "south", "north", "und", "und", "und", "north"]
     assert {x["lang"]: round(x["share"], 1) for x in found[2]["languages"]} == {"north": 0.7, "south": 0.3}
     assert len(found[0]["languages"]) == len(found[1]["languages"]) == 1 and found[3]["score"] == 0
+
+
+def test_rare_languages_are_learned_and_copies_teach_nothing_new(spark, prose):
+    many = spark.range(60_000).select(F.lit("north").alias("lang"), F.concat(F.lit("kat "), F.col("id")).alias("text"))
+    rare = spark.createDataFrame([(f"rare{i}", prose(i, 20)) for i in range(12)], "lang string, text string")
+    assert languages.learn(many.union(rare)).names == ["north", *sorted(f"rare{i}" for i in range(12))]
+    copies = rare.where("lang = 'rare3'").crossJoin(spark.range(500)).select("lang", "text")
+    assert (languages.learn(rare.union(copies)).weights == languages.learn(rare).weights).all()
