@@ -13,12 +13,22 @@ from pyspark.sql import types as T
 
 # Top-level keys read from every event. Nested objects (the edited message of
 # a message_changed event, the item of a reaction) are deliberately not read.
-EVENT_FIELDS = ("type", "subtype", "channel", "user", "text", "ts")
+EVENT_FIELDS = ("type", "subtype", "channel", "user", "text", "ts", "event_ts")
 
 MESSAGE_TYPE = "message"
 
 _BLANK_PATTERN = "(?U)^\\s*$"
 
+# A number, true or false as the value of an event field. Inside a JSON string the
+# quotes around the name would be escaped, so only real fields are found.
+_SPACE = "[ \t\r\n]*"
+_BARE_VALUE = (
+    f'("(?:{"|".join(EVENT_FIELDS)})"{_SPACE}:{_SPACE})'
+    f"(-?(?:0|[1-9][0-9]*)(?:[.][0-9]+)?(?:[eE][+-]?[0-9]+)?|true|false)(?={_SPACE}[,}}])")
+# Such a value is parsed as a string that starts with these control characters.
+_BARE = "\x01\x02"
+_BARE_AS_STRING = r'$1"\\u0001\\u0002$2"'
+
 
 def event_schema(extra: T.StructType | None = None) -> T.StructType:
     """Schema for ``from_json``: the event fields as strings."""
@@ -32,17 +42,33 @@ def event_schema(extra: T.StructType | None = None) -> T.StructType:
 def parse_event(value: Column | str, extra: T.StructType | None = None) -> Column:
     """Parse a raw line into a struct of its top-level fields.
 
-    Strings come out unchanged and other JSON values as their JSON text (a
-    numeric ``text`` of 5 becomes ``"5"``); missing keys are null. A line that
-    is not exactly one JSON object gives a null struct.
+    Strings come out unchanged. Numbers and other JSON values come out as their
+    JSON text, exactly as written (``5.10`` becomes ``"5.10"``); missing keys are
+    null. ``named`` tells whether the type is a string. A line that is not
+    exactly one JSON object gives a null struct.
     """
     v = F.col(value) if isinstance(value, str) else value
     bare = F.btrim(v, F.lit(" \t\r\n"))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    texts = F.regexp_replace(v, F.lit(_BARE_VALUE), F.lit(_BARE_AS_STRING))
     # As the only element of an array, an object can have nothing before or after it.
-    alone = F.from_json(F.concat(F.lit("["), v, F.lit("]")), T.ArrayType(event_schema(extra)),
-                        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    alone = F.from_json(F.concat(F.lit("["), texts, F.lit("]")), T.ArrayType(event_schema(extra)), strict)
     one = F.get(F.filter(F.array(alone), lambda found: F.size(found) == 1), F.lit(0))
-    return F.when(bare.startswith("{") & bare.endswith("}"), F.get(one, F.lit(0)))
+    # Unless the line itself closes that array. Then it can't be a field's value.
+    inside = F.from_json(F.concat(F.lit('{"line":'), v, F.lit("}")), T.StructType([T.StructField("line", T.StringType())]), strict)
+    whole = F.when(F.regexp_like(v, F.lit(f"}}{_SPACE}]")), inside["line"].isNotNull()).otherwise(F.lit(True))
+
+    def written(field: Column) -> Column:
+        return F.when(field.startswith(_BARE), F.substring(field, len(_BARE) + 1, F.length(field))).otherwise(field)
+
+    def clean(found: Column) -> Column:
+        nested = F.regexp_like(found["type"], F.lit("^[\\[{]")) & F.regexp_like(v, F.lit(f'"type"{_SPACE}:{_SPACE}[\\[{{]'))
+        return F.struct(
+            *(written(found[name]).alias(name) for name in EVENT_FIELDS),
+            *(found[f.name].alias(f.name) for f in event_schema(extra).fields[len(EVENT_FIELDS):]),
+            (found["type"].isNotNull() & ~found["type"].startswith(_BARE) & ~nested).alias("named"))
+
+    return F.when(bare.startswith("{") & bare.endswith("}") & whole, F.get(F.transform(one, clean), F.lit(0)))
 
 
 def is_blank(value: Column | str) -> Column:

@@ -12,8 +12,8 @@ therefore a narrow map with no shuffle and no join, and it runs unchanged on
 streams. Ties go to the lowest cluster id; with whole-number centres and raw
 counts the arithmetic is exact.
 
-Training uses Spark ML's ``KMeans`` (k-means|| seeding, Lloyd iterations) on
-sparse vectors.
+Training compares several seedings on a bounded sample with Spark ML's ``KMeans``
+and then fits the best of them once on all sparse vectors.
 """
 
 from __future__ import annotations
@@ -22,9 +22,12 @@ import json
 import math
 import re
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
+from pyspark.mllib.clustering import KMeans as SeededKMeans
+from pyspark.mllib.clustering import KMeansModel as Seeding
+from pyspark.mllib.util import MLUtils
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,6 +39,9 @@ from .relational import keyed_sample
 # A model is compiled into every task's expression, so its size is bounded.
 MAX_MODEL_VALUES = 4_000_000
 
+# Seedings are compared on so many rows; at most about twice as many are drawn.
+SEEDING_ROWS = 5_000
+
 MODEL_MARKER = "_tesserae_model"
 _VERSION_RE = re.compile(r"^v-(\d{6})\.committed$")
 
@@ -45,23 +51,29 @@ CENTRES_SCHEMA = T.StructType([
     T.StructField("num_features", T.IntegerType(), False),
     T.StructField("normalized", T.BooleanType(), False),
     T.StructField("center", T.ArrayType(T.DoubleType(), False), False),
+    T.StructField("name", T.StringType()),
 ])
 
 
 @dataclass(frozen=True)
 class CentreModel:
-    """Ordered k-means centres and the feature settings they were built in."""
+    """Ordered k-means centres and the feature settings they were built in.
+
+    ``names`` says what each cluster stands for, once someone has found out.
+    """
 
     centres: tuple[tuple[float, ...], ...]
     cluster_ids: tuple[int, ...]
     scheme: str = ft.POLY31
     num_features: int = ft.DEFAULT_NUM_FEATURES
     normalized: bool = False
-    training_cost: float | None = field(default=None, compare=False)
+    names: tuple[str | None, ...] = ()
 
     def __post_init__(self) -> None:
         if len(self.centres) != len(self.cluster_ids):
             raise ValueError("one cluster id per centre is required")
+        if self.names and len(self.names) != len(self.centres):
+            raise ValueError("one name per centre is required")
         if len(set(self.cluster_ids)) != len(self.cluster_ids):
             raise ValueError("cluster ids must be unique")
         if not self.centres:
@@ -79,11 +91,17 @@ class CentreModel:
         return len(self.centres)
 
     def centres_frame(self, spark: SparkSession) -> DataFrame:
-        """The centres as rows ``cluster, scheme, num_features, normalized, center``."""
-        rows = [(cid, self.scheme, self.num_features, self.normalized, list(c))
-                for cid, c in zip(self.cluster_ids, self.centres)]
+        """The centres as rows ``cluster, scheme, num_features, normalized, center, name``."""
+        names = self.names or (None,) * self.k
+        rows = [(cid, self.scheme, self.num_features, self.normalized, list(c), name)
+                for cid, c, name in zip(self.cluster_ids, self.centres, names)]
         return spark.createDataFrame(rows, CENTRES_SCHEMA)
 
+    def name_of(self, cluster: Column | str) -> Column:
+        """The name of a cluster id; null if it has none."""
+        pairs = [F.lit(x) for pair in zip(self.cluster_ids, self.names) if pair[1] is not None for x in pair]
+        return F.try_element_at(F.create_map(*pairs), F.col(cluster) if isinstance(cluster, str) else cluster) if pairs else F.lit(None).cast("string")
+
 
 def _double_array_literal(values: tuple[float, ...]) -> Column:
     # One SQL literal per centre; repr() round-trips every finite double exactly.
@@ -127,14 +145,34 @@ def with_clusters(df: DataFrame, model: CentreModel, text_col: str = "text",
     out = vecs.withColumn("_kbest", F.when(F.col(text_col).isNotNull(), best))
     out = out.withColumn(cluster_col, F.col("_kbest")["cluster"])
     if distance_col:
-        if model.normalized:
-            x2 = F.when(F.col("_kx2") > 0, F.lit(1.0)).otherwise(F.lit(0.0))
-        else:
-            x2 = F.col("_kx2").cast("double")
-        out = out.withColumn(distance_col, F.greatest(x2 + F.col("_kbest")["d"], F.lit(0.0)))
+        out = out.withColumn(distance_col, _distance(model, F.col("_kx2"), F.col("_kbest")))
     return out.drop("_kb", "_kc", "_kx2", "_kbest")
 
 
+def _distance(model: CentreModel, length2: Column, best: Column) -> Column:
+    """Squared distance to the ``best`` centre of a text whose counts have the squared length ``length2``."""
+    x2 = F.when(length2 > 0, F.lit(1.0)).otherwise(F.lit(0.0)) if model.normalized else length2.cast("double")
+    return F.greatest(x2 + best["d"], F.lit(0.0))
+
+
+def with_clusters_of_each(df: DataFrame, models: dict[int, CentreModel], text_col: str = "text",
+                          keep: tuple[str, ...] = ()) -> DataFrame:
+    """``keep..., model, cluster, distance``: every text labelled by each of several models.
+
+    The models share scheme, width and scaling, so each text is turned into a
+    vector once. Null texts are left out.
+    """
+    first = next(iter(models.values()))
+    if any((m.scheme, m.num_features, m.normalized) != (first.scheme, first.num_features, first.normalized) for m in models.values()):
+        raise ValueError("the models use different vectors")
+    vecs = ft.with_term_counts(df.select(*dict.fromkeys((*keep, text_col))).where(F.col(text_col).isNotNull()), text_col,
+                               first.scheme, first.num_features, "_kb", "_kc").withColumn("_kx2", tx.sum_of_squares("_kc"))
+    norm = F.sqrt(F.col("_kx2").cast("double")) if first.normalized else None
+    best = [F.struct(F.lit(key).alias("model"), F.array_min(_scored(m, F.col("_kb"), F.col("_kc"), norm)).alias("best")) for key, m in models.items()]
+    found = vecs.select(*keep, "_kx2", F.inline(F.array(*best)))
+    return found.select(*keep, "model", F.col("best.cluster").alias("cluster"), _distance(first, F.col("_kx2"), F.col("best")).alias("distance"))
+
+
 def assign_clusters(df: DataFrame, model: CentreModel, text_col: str = "text",
                     keep: tuple[str, ...] = ()) -> DataFrame:
     """``keep..., cluster`` for every row (``keep`` defaults to all columns)."""
@@ -158,44 +196,72 @@ def sample_predictions(df: DataFrame, model: CentreModel, key: str, text_col: st
                            text_col, keep=(key, text_col))
 
 
-def kmeans_train(df: DataFrame, text_col: str = "text", k: int = 4, max_iter: int = 20,
-                 seed: int = 42, scheme: str = ft.POLY31,
-                 num_features: int = ft.DEFAULT_NUM_FEATURES, normalize: bool = False,
-                 restarts: int = 8) -> CentreModel:
-    """Fit k-means on the bigram vectors of every row of ``df``.
+def _seeding_sample(vectors: DataFrame, seed: int) -> DataFrame:
+    """A weighted sample of ``features`` on which any centres cost about what they cost on all rows.
 
-    Each row is one sample (repeats count); an empty text is the zero vector.
-    The vectors are cached for the fit and released afterwards. ``restarts``
-    fits run from seeds ``seed, seed+1, ...`` and the one with the lowest
-    cost is kept. Spark may return fewer than ``k`` centres when there are
-    fewer distinct points, so callers must not assume ``k``.
+    Half of a row's chance is the same for all, half grows with its squared
+    length, because the few longest texts make up most of the cost. Up to
+    ``SEEDING_ROWS`` rows are all taken.
     """
-    if k < 2:
+    length2 = F.aggregate(F.unwrap_udt("features")["values"], F.lit(0.0), lambda total, v: total + v * v)
+    measured = vectors.withColumn("length2", length2)
+    rows, whole = measured.agg(F.count("*"), F.sum("length2")).first()
+    if not rows:
+        raise ValueError("cannot train on empty input")
+    chance = F.least(F.lit(1.0), SEEDING_ROWS * (1 / rows + F.col("length2") / (whole or 1.0)))
+    drawn = measured.withColumn("chance", chance).where(F.rand(seed) < F.col("chance"))
+    return drawn.select("features", (1 / F.col("chance")).alias("weight")).coalesce(1)
+
+
+def kmeans_fits(df: DataFrame, ks: list[int], text_col: str = "text", max_iter: int = 20, seed: int = 42,
+                scheme: str = ft.POLY31, num_features: int = ft.DEFAULT_NUM_FEATURES, normalize: bool = False,
+                restarts: int = 8) -> dict[int, CentreModel]:
+    """One k-means model for each number of clusters in ``ks``, all from one set of cached vectors.
+
+    For each of them ``restarts`` seedings (``seed``, ``seed + 1``, ...) are compared on a bounded
+    sample; the one with the lowest cost there is fitted on all rows.
+    """
+    if min(ks) < 2:
         raise ValueError("k must be at least 2")
     if restarts < 1:
         raise ValueError("restarts must be at least 1")
     rows = df.select(text_col).where(F.col(text_col).isNotNull())
-    vectors = ft.with_feature_vector(rows, text_col, scheme, num_features, normalize,
-                                     "features").select("features")
-    vectors = vectors.persist()
+    vectors = ft.with_feature_vector(rows, text_col, scheme, num_features, normalize, "features").select("features").persist()
+    sample = None
     try:
-        if vectors.limit(1).count() == 0:
-            raise ValueError("cannot train on empty input")
-        def fit(attempt: int):
-            fitted = KMeans(k=k, maxIter=max_iter, seed=seed + attempt,
-                            featuresCol="features").fit(vectors)
-            return fitted.summary.trainingCost, attempt, fitted
-
-        # Restarts are independent jobs over the same cached vectors; running
-        # them side by side keeps the cluster busy between small iterations.
-        with ThreadPoolExecutor(max_workers=restarts) as pool:
-            results = list(pool.map(fit, range(restarts)))
+        sample = _seeding_sample(vectors, seed).persist()
+
+        def seeding(task: tuple[int, int]) -> tuple[float, int, list]:
+            k, attempt = task
+            found = KMeans(k=k, maxIter=max_iter, seed=seed + attempt, weightCol="weight").fit(sample)
+            return found.summary.trainingCost, attempt, found.clusterCenters()
+
+        def fit(k: int) -> CentreModel:
+            _, _, start = min((s for (of, _), s in zip(tasks, seedings) if of == k), key=lambda s: s[:2])
+            fitted = SeededKMeans.train(points, len(start), maxIterations=max_iter, initialModel=Seeding(start))
+            centres = tuple(tuple(float(v) for v in c) for c in fitted.clusterCenters)
+            return CentreModel(centres, tuple(range(len(centres))), scheme, num_features, normalize)
+
+        # The seedings are small, independent jobs. Side by side they keep the cluster busy.
+        tasks = [(k, attempt) for k in ks for attempt in range(restarts)]
+        with ThreadPoolExecutor(max_workers=8) as pool:
+            seedings = list(pool.map(seeding, tasks))
+            points = MLUtils.convertVectorColumnsFromML(vectors, "features").rdd.map(lambda row: row[0])
+            return dict(zip(ks, pool.map(fit, ks)))
     finally:
         vectors.unpersist()
-    cost, _, fitted = min(results, key=lambda r: (r[0], r[1]))
-    centres = tuple(tuple(float(v) for v in c) for c in fitted.clusterCenters())
-    return CentreModel(centres, tuple(range(len(centres))), scheme, num_features,
-                       normalize, training_cost=float(cost))
+        if sample:
+            sample.unpersist()
+
+
+def kmeans_train(df: DataFrame, text_col: str = "text", k: int = 4, **options) -> CentreModel:
+    """Fit k-means on the bigram vectors of every row of ``df``, with the options of :func:`kmeans_fits`.
+
+    Each row is one sample (repeats count); an empty text is the zero vector.
+    There may be fewer than ``k`` centres when there are fewer distinct points,
+    so callers must not assume ``k``.
+    """
+    return kmeans_fits(df, [k], text_col, **options)[k]
 
 
 def models_from_table(centres: DataFrame, model_id_col: str = "model_id") -> dict[int, CentreModel]:
@@ -215,9 +281,11 @@ def models_from_table(centres: DataFrame, model_id_col: str = "model_id") -> dic
     for mid, by_cluster in grouped.items():
         rs = [by_cluster[c] for c in sorted(by_cluster)]
         first = rs[0]
+        names = tuple(r["name"] for r in rs) if "name" in centres.columns else ()
         models[mid] = CentreModel(tuple(tuple(float(v) for v in r["center"]) for r in rs),
                                   tuple(int(r["cluster"]) for r in rs), first["scheme"],
-                                  int(first["num_features"]), bool(first["normalized"]))
+                                  int(first["num_features"]), bool(first["normalized"]),
+                                  names if any(n is not None for n in names) else ())
     return models
 
 

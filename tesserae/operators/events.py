@@ -60,11 +60,11 @@ def corrupt_events(df: DataFrame, value_col: str = "value") -> DataFrame:
 def event_type_counts(df: DataFrame, value_col: str = "value") -> DataFrame:
     """Lines per exact event type among valid JSON objects: ``event_type, events``.
 
-    Objects without a type count under a null type; corrupt and blank lines
+    Objects without a type, or with one that is no string, count under a null type; corrupt and blank lines
     are not counted. Partial counts are combined before the shuffle, so a
     dominant type costs one row per task.
     """
     parsed = with_parsed(df, value_col)
     valid = parsed.where(F.col("_p").isNotNull() & ~ev.is_corrupt(value_col, "_p"))
-    return (valid.groupBy(F.col("_p")["type"].alias("event_type"))
+    return (valid.groupBy(F.when(F.col("_p")["named"], F.col("_p")["type"]).alias("event_type"))
             .agg(F.count(F.lit(1)).alias("events")))

@@ -162,7 +162,9 @@ CORRUPT_EVENT_QUARANTINE_SQL = "WITH " + EVENTS_DUCKDB_CTE + """
 SELECT recv_id, landing_file, arrived_at, value FROM pe WHERE NOT blank AND NOT ok"""
 
 EVENT_TYPE_COUNTS_SQL = "WITH " + EVENTS_DUCKDB_CTE + """
-SELECT type AS event_type, count(*)::BIGINT AS events FROM pe WHERE ok GROUP BY type"""
+SELECT CASE WHEN json_type(value, '$.type') = 'VARCHAR' THEN type END AS event_type,
+       count(*)::BIGINT AS events
+FROM pe WHERE ok GROUP BY 1"""
 
 CHAT_MESSAGE_SHARE_SQL = "WITH " + EVENTS_DUCKDB_CTE + """
 SELECT count_if(ok AND type = 'message' AND text IS NOT NULL)::BIGINT AS hits,

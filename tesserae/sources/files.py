@@ -27,23 +27,35 @@ def csv_scan(spark: SparkSession, path: str, header: bool = True, infer_schema:
     return reader.csv(path)
 
 
+BYTE_ORDER_MARK = "\ufeff"
+_COMPRESSED = r"\.(gz|bz2|deflate|lz4|snappy|zst)$"
+
+
 def text_scan(spark: SparkSession, path: str, keep_path: bool = False) -> DataFrame:
     """One row per line of every text file under ``path``: ``text`` (and ``path``).
 
     Lines end at ``\\n``; a ``\\r`` right before it is dropped too, so CRLF
     files read like LF files, while a ``\\r`` inside a line is kept. Empty
-    lines and repeats are kept, and so is a leading byte-order mark (Hadoop's
-    line reader would drop it, so files are read whole and split here: one
-    task per file, and many files run in parallel).
+    lines and repeats are kept. Large files are read by several tasks, each of
+    which takes a range of bytes.
+
+    The line reader drops a byte-order mark at the start of a file. Such a file
+    has more bytes than its lines account for, and its first line gets the
+    mark back. Compressed files stay without it.
     """
-    files = (spark.read.option("recursiveFileLookup", True)
-             .text(path, wholetext=True).select(F.col("_metadata.file_path").alias("path"), "value"))
-    # A file that ends in a newline leaves one empty piece after the split.
-    pieces = F.split(F.col("value"), "\n", -1)
-    lines = F.when(F.col("value").endswith("\n") | (F.col("value") == ""),
-                   F.slice(pieces, 1, F.size(pieces) - 1)).otherwise(pieces)
-    out = files.select("path", F.explode(lines).alias("line"))
-    out = out.select("path", F.regexp_replace("line", "\r\\z", "").alias("text"))
+    lines = spark.read.option("recursiveFileLookup", True).option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("path"), F.col("value").alias("line"),
+        F.col("_metadata.file_size").alias("size"), F.col("_metadata.file_block_start").alias("start"))
+    placed = lines.withColumn("at", F.when(F.col("start") == 0, F.monotonically_increasing_id()))
+    files = placed.groupBy("path", "size").agg(F.sum(F.octet_length("line") + 1).alias("bytes"), F.min_by("line", "at").alias("line"))
+    # A last line without its newline accounts for one byte too many.
+    marked = files.where((F.col("size") - F.col("bytes") >= 2) & ~F.col("path").rlike(_COMPRESSED)).select("path", "line").persist()
+    if not marked.isEmpty():
+        # The order of lines is open, so any line equal to the first one may carry the mark.
+        alike = lines.join(marked, ["path", "line"]).groupBy("path", "line").agg(F.count("*").alias("n"))
+        copies = F.transform(F.sequence(F.lit(1), "n"), lambda i: F.when(i == 1, F.concat(F.lit(BYTE_ORDER_MARK), "line")).otherwise(F.col("line")))
+        lines = lines.join(marked, ["path", "line"], "left_anti").select("path", "line").union(alike.select("path", F.explode(copies)))
+    out = lines.select("path", F.regexp_replace("line", "\r\\z", "").alias("text"))
     return out if keep_path else out.select("text")
 
 

@@ -55,7 +55,7 @@ def test_training_separates_two_scripts(spark):
     latin = ["the quick brown fox jumps", "a lazy dog sleeps here", "quick brown dogs run"] * 10
     cyrillic = ["быстрая лиса прыгает", "ленивая собака спит", "лиса и собака бегут"] * 10
     df = _texts(spark, latin + cyrillic)
-    model = cl.kmeans_train(df, "text", k=2, normalize=True, restarts=2)
+    model = cl.kmeans_train(df, "text", k=2, normalize=True)
     labels = cl.assign_clusters(df, model, keep=("id",)).orderBy("id").collect()
     left = {r["cluster"] for r in labels[:30]}
     right = {r["cluster"] for r in labels[30:]}

@@ -40,6 +40,18 @@ CASES = [
     ("{'type':'message','text':'x'}", None, None, True, False),
     ('{"type":"message","text":NaN}', None, None, True, False),
     ('{"type":"message","text":"cut","item":{"a":1}', None, None, True, False),
+    ('{"type":"message","text":"x"}] [{"a":1}', None, None, True, False),
+    ('{"type":"message","text":"x"}} {"a":{"b":1}', None, None, True, False),
+    ('{"type":"message","text":"x","files":[{"a":1}]}', "message", "x", False, True),
+    ('{"type":"message","text":5.10}', "message", "5.10", False, True),
+    ('{"type":"message","text" : -1e3 }', "message", "-1e3", False, True),
+    ('{"type":"message","text":5-3}', None, None, True, False),
+    ('{"type":"message","text":007}', None, None, True, False),
+    ('{"type":"message","text":"say \\"text\\":5.10, yes"}', "message", 'say "text":5.10, yes', False, True),
+    ('{"text":7,"type":5}', "5", "7", False, False),
+    ('{"type":true}', "true", None, False, False),
+    ('{"type":{"a":1.50}}', '{"a":1.5}', None, False, False),
+    ('{"type":"[odd]"}', "[odd]", None, False, False),
     ('{"type":"message","text":"caf\\u00e9 \\ud83d\\ude00"}', "message", "café 😀", False, True),
 ]
 
@@ -68,7 +80,7 @@ def test_corrupt_events_copy_rows_unchanged(spark):
 
 def test_event_type_counts(spark):
     got = {r["event_type"]: r["events"] for r in evo.event_type_counts(_feed(spark)).collect()}
-    assert got == {"message": 8, "Message": 1, None: 1}
+    assert got == {"message": 12, "Message": 1, "[odd]": 1, None: 4}
 
 
 def test_channel_minutes_use_message_time(spark):

@@ -8,7 +8,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from tesserae.plans import chat, corpus, models, names
+from tesserae.plans import chat, corpus, history, models, names
 
 TABLES = ("chat_events", "corpus_lines", "name_counts", "name_files", "model_centers")
 
@@ -30,6 +30,7 @@ CASES = [
     (chat.assign_clusters_messages, chat.ASSIGN_CLUSTERS_MESSAGES_SQL),
     (chat.redelivered_lines, chat.REDELIVERED_LINES_SQL),
     (chat.message_lateness, chat.MESSAGE_LATENESS_SQL),
+    (history.chat_history_table, history.CHAT_HISTORY_TABLE_SQL),
     (corpus.char_bigrams, corpus.CHAR_BIGRAMS_SQL),
     (corpus.poly31_term_counts, corpus.POLY31_TERM_COUNTS_SQL),
     (corpus.normalized_term_weights, corpus.NORMALIZED_TERM_WEIGHTS_SQL),

@@ -5,10 +5,11 @@ from __future__ import annotations
 import os
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tesserae.sources import files, jdbc
+from tesserae.sources import events, files, jdbc
 
 
 def _write(path: str, name: str, content: bytes) -> None:
@@ -27,6 +28,21 @@ def test_text_scan_keeps_bom_blank_lines_and_inner_cr(spark, workdir):
     assert got == sorted(["﻿one", "two", "", "  ", "x\ry", "last without newline", ""])
 
 
+def test_one_large_text_file_is_read_by_several_tasks(spark, workdir):
+    local = workdir.removeprefix("file:")
+    lines = ["first", "first", *(f"line {i} é" for i in range(20_000)), "first"]
+    _write(local, "large.txt", ("\ufeff" + "\r\n".join(lines)).encode("utf-8"))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        found = files.text_scan(spark, workdir, keep_path=True)
+        assert spark.read.text(workdir).rdd.getNumPartitions() > 3 and found.rdd.getNumPartitions() > 3
+        texts = sorted(r["text"] for r in found.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert texts == sorted(["\ufefffirst", *lines[1:]])
+
+
 def test_csv_scan_header_and_inferred_types(spark, workdir):
     local = workdir.removeprefix("file:")
     _write(local, "n.csv", b"Year,First Name,County,Sex,Count\n2013,ANNA, KINGS,F,\n2014,BO,X,M,7\n")
@@ -62,3 +78,21 @@ def test_jdbc_scan_reads_whole_table_in_ranges(spark):
                           num_partitions=4)
     assert back.rdd.getNumPartitions() == 4
     assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
+
+
+def test_stream_batches_hold_a_limited_number_of_bytes(spark, workdir):
+    local = f"{workdir}/landing".removeprefix("file:")
+    for i in range(6):
+        _write(local, f"{i}.jsonl", b"x" * 999 + b"\n")
+
+    def batches(**limits) -> list[int]:
+        sizes = []
+        stream = events.event_stream(spark, f"{workdir}/landing", **limits)
+        stream.writeStream.foreachBatch(lambda rows, _: sizes.append(rows.count())).option(
+            "checkpointLocation", f"{workdir}/{len(os.listdir(local.removesuffix('/landing')))}").trigger(availableNow=True).start().awaitTermination()
+        return sizes
+
+    assert batches() == [6]
+    assert batches(max_bytes_per_trigger=2000) == [2, 2, 2]
+    with pytest.raises(ValueError):
+        events.event_stream(spark, workdir, max_files_per_trigger=1, max_bytes_per_trigger=1)
