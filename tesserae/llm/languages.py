@@ -68,9 +68,10 @@ class LanguageModel:
 
     def languages(self, text: str | None) -> list[tuple[str, float]]:
         """The languages of a text with their shares, largest first; none for a text without letters."""
-        buckets, starts = trigrams(text)
-        if not len(buckets) or not self.names:
+        # Signs such as ½ or Ⅷ are word characters, but no letters.
+        if not self.names or not any(map(str.isalpha, text or "")):
             return []
+        buckets, starts = trigrams(text)
         by_word = np.add.reduceat(self.weights[buckets], starts, axis=0)
         likely = np.exp(np.maximum(by_word - by_word.max(1, keepdims=True), -50.0))
         shares = self.mixture(likely)[0]

@@ -35,6 +35,8 @@ ROUNDS, RATE, DECAY = 60, 0.25, 1e-6
 HARMLESS = 0.3
 #: Words of labelled documents whose chances are held at a time, about.
 WORDS_AT_ONCE = 500_000
+#: Characters that are scored at a time, about; a longer text is scored alone.
+SCORED_AT_ONCE = 500_000
 #: Words of which forward-backward takes one from each stretch at a time.
 STRETCH = 128
 RESULT = "score double, toxic_words double, spans array<struct<start: int, end: int>>"
@@ -201,6 +203,34 @@ def learn(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     return ToxicityModel(**(found or {}))
 
 
+def rated(texts: list[str], model: ToxicityModel, gains: WordMemo) -> pd.DataFrame:
+    """Scores, weights of toxic words and toxic spans of some texts."""
+    docs = [t.split() for t in texts]
+    lengths = np.array([len(d) for d in docs], int)
+    expected, chances = np.zeros(len(docs)), np.empty(0)
+    if lengths.sum():
+        gain = np.concatenate([gains.array(d) for d in docs if d])
+        first = np.zeros(len(gain), bool)
+        begin = (np.cumsum(lengths) - lengths)[lengths > 0]
+        first[begin] = True
+        chances, _ = model.chances(gain, first)
+        expected[lengths > 0] = np.add.reduceat(chances**2, begin)
+    spans, end = [], 0
+    for t, n in zip(texts, lengths):
+        hits = set(np.flatnonzero(chances[end : end + n] >= 0.5).tolist())
+        spans.append([{"start": m.start(), "end": m.end()} for i, m in enumerate(WORDS.finditer(t)) if i in hits] if hits else [])
+        end += n
+    return pd.DataFrame({"score": model.scored(expected), "toxic_words": expected, "spans": spans})
+
+
+def rated_in_parts(texts: pd.Series, model: ToxicityModel, gains: WordMemo, characters: int = SCORED_AT_ONCE) -> pd.DataFrame:
+    """What ``rated`` finds, for so many characters at a time that their words fit in memory."""
+    texts = texts.fillna("")
+    part = texts.str.len().cumsum() // characters
+    found = [rated(some.tolist(), model, gains) for _, some in texts.groupby(part, sort=False)]
+    return pd.concat(found or [rated([], model, gains)], ignore_index=True)
+
+
 def score(text: Column, model: ToxicityModel) -> Column:
     """Score, weight of toxic words and toxic spans (character offsets) of a whole text.
 
@@ -210,21 +240,6 @@ def score(text: Column, model: ToxicityModel) -> Column:
     def rate(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         gains = WordMemo(model.gain)
         for texts in batches:
-            docs = [(t or "").split() for t in texts]
-            lengths = np.array([len(d) for d in docs], int)
-            expected, chances = np.zeros(len(docs)), np.empty(0)
-            if lengths.sum():
-                gain = np.concatenate([gains.array(d) for d in docs if d])
-                first = np.zeros(len(gain), bool)
-                begin = (np.cumsum(lengths) - lengths)[lengths > 0]
-                first[begin] = True
-                chances, _ = model.chances(gain, first)
-                expected[lengths > 0] = np.add.reduceat(chances**2, begin)
-            spans, end = [], 0
-            for t, n in zip(texts, lengths):
-                hits = set(np.flatnonzero(chances[end : end + n] >= 0.5).tolist())
-                spans.append([{"start": m.start(), "end": m.end()} for i, m in enumerate(WORDS.finditer(t)) if i in hits] if hits else [])
-                end += n
-            yield pd.DataFrame({"score": model.scored(expected), "toxic_words": expected, "spans": spans})
+            yield rated_in_parts(texts, model, gains)
 
     return F.pandas_udf(rate, RESULT)(text)

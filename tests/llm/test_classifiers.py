@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import random
+from itertools import product
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from tesserae.llm import languages, toxicity, weak_labels
+from tesserae.llm.words import WordMemo
 
 #: Made-up words that mark toxic texts in these tests.
 BAD = ["grobbel", "snarfix", "blortch"]
@@ -33,6 +37,31 @@ def test_toxic_texts_are_found_with_their_spans(spark, documents, prose):
         assert marked == [w for w in (text or "").split() if w in BAD]
 
 
+def test_chances_equal_a_sum_over_all_tag_sequences():
+    pick = np.random.default_rng(1)
+    model = toxicity.ToxicityModel(moves=pick.normal(size=(2, 2)))
+    lengths, gain = [1, 7, 4], pick.normal(size=12)
+    first = np.zeros(12, bool)
+    first[[0, 1, 8]] = True
+    found, _ = model.chances(gain, first)
+    for begin, n in zip([0, 1, 8], lengths):
+        total, marked = 0.0, np.zeros(n)
+        for tags in product([0, 1], repeat=n):
+            weight = np.exp(gain[begin : begin + n] @ np.array(tags) + sum(model.moves[a, b] for a, b in zip(tags, tags[1:])))
+            total, marked = total + weight, marked + weight * np.array(tags)
+        assert np.allclose(found[begin : begin + n], marked / total)
+
+
+def test_scores_do_not_depend_on_how_many_texts_are_held_at_once(prose):
+    model = toxicity.ToxicityModel(weights=np.random.default_rng(2).normal(size=toxicity.FEATURES).astype(np.float32), bias=-1.0)
+    texts = pd.Series([None, "", *(prose(i, 5 + 40 * (i % 5)) for i in range(60)), " \n", "word"])
+    whole = toxicity.rated_in_parts(texts, model, WordMemo(model.gain), 10**9)
+    for characters in (1, 700, 5000):
+        parts = toxicity.rated_in_parts(texts, model, WordMemo(model.gain), characters)
+        assert np.allclose(parts.score, whole.score) and parts.spans.tolist() == whole.spans.tolist()
+    assert len(toxicity.rated_in_parts(texts[:0], model, WordMemo(model.gain))) == 0
+
+
 def test_without_labels_nothing_is_toxic(spark, documents):
     docs = documents([(1, "some text"), (2, None)])
     model = toxicity.learn(docs, spark.createDataFrame([], "doc_id long, toxic int"))
@@ -57,10 +86,10 @@ def test_mixed_documents_show_all_their_languages(spark, prose):
     north, south = (lambda i, n: prose(i, n, "kkttjjorvaa")), (lambda i, n: prose(i, n, "llmmoouuiee"))
     known = [("north", north(i, 50)) for i in range(60)] + [("south", south(i, 50)) for i in range(60)] + [(None, "nothing"), ("north", None)]
     model = languages.learn(spark.createDataFrame(known, "lang string, text string"))
-    texts = [north(900, 40), south(901, 40), north(902, 60) + " " + south(903, 30), None, "", "123 !?", north(904, 30_000)]
+    texts = [north(900, 40), south(901, 40), north(902, 60) + " " + south(903, 30), None, "", "123 !?", north(904, 30_000), "½ ²³ Ⅷ ①"]
     df = spark.createDataFrame(list(enumerate(texts)), "n long, text string").select("n", languages.detect(F.col("text"), model).alias("found"))
     found = {r["n"]: r["found"] for r in df.collect()}
-    assert [found[i]["lang_pred"] for i in range(7)] == ["north", "south", "north", "und", "und", "und", "north"]
+    assert [found[i]["lang_pred"] for i in range(8)] == ["north", "south", "north", "und", "und", "und", "north", "und"]
     assert {x["lang"]: round(x["share"], 1) for x in found[2]["languages"]} == {"north": 0.7, "south": 0.3}
     assert len(found[0]["languages"]) == len(found[1]["languages"]) == 1 and found[3]["score"] == 0
 
