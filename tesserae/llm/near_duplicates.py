@@ -26,6 +26,8 @@ SIMILARITY = 0.8
 #: 21 bands of 6 places miss a pair of similarity 0.8 about twice in a thousand.
 BANDS, BAND_PLACES = 21, 6
 SAMPLES = 128
+#: Shingles that compete at a time in the rounds of a short text.
+TOGETHER = 1024
 #: Document frequencies are counted by hashed word.
 WORD_BUCKETS = 1 << 16
 #: Words in fewer than one of so many texts all weigh alike.
@@ -70,27 +72,27 @@ def samples(keys: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """The sampled shingle, with its weight level, for each of ``SAMPLES`` places.
 
     In a round each shingle competes for one place. Rounds go on until every
-    place has been won, so long texts take one round and short ones several.
+    place has been won, so long texts take one round and short ones many. The
+    rounds of a short text are computed several at a time. Shingles that
+    compete for a place that was won before are left out.
     """
     won, open_places, log_weight = np.zeros(SAMPLES, np.uint64), np.ones(SAMPLES, bool), np.log(weights)
-    turn = 0
+    rounds, done = max(1, TOGETHER // len(keys)), 0
     while open_places.any():
-        turn += 1
-        seed = mixed(keys + np.uint64(turn * 0x9E3779B97F4A7C15 % (1 << 64)))
+        turn = np.arange(done + 1, done + rounds + 1, dtype=np.uint64)[:, None]
+        seed = mixed(keys + turn * np.uint64(0x9E3779B97F4A7C15))
+        turn, shingle = np.nonzero(open_places[(seed >> np.uint64(57)).astype(np.int64)])
+        seed = seed[turn, shingle]
         place = (seed >> np.uint64(57)).astype(np.int64)
-        uniform = [((mixed(seed + np.uint64(i)) >> np.uint64(11)).astype(float) + 0.5) / (1 << 53) for i in range(1, 6)]
-        rate, cut, shift = -np.log(uniform[0] * uniform[1]), -np.log(uniform[2] * uniform[3]), uniform[4]
-        level = np.floor(log_weight / rate + shift)
-        cost = np.log(cut) - rate * (level - shift) - rate
-        order = np.argsort(-cost, kind="stable")
-        best = np.zeros(SAMPLES, np.uint64)
-        reached = np.zeros(SAMPLES, bool)
-        # The last to write is the cheapest.
-        best[place[order]] = mixed(keys ^ mixed(level.astype(np.int64).view(np.uint64)))[order]
-        reached[place] = True
-        new = open_places & reached
-        won[new] = best[new]
-        open_places &= ~reached
+        uniform = ((mixed(seed + np.arange(1, 6, dtype=np.uint64)[:, None]) >> np.uint64(11)).astype(float) + 0.5) / (1 << 53)
+        rate, cut = -np.log(uniform[0] * uniform[1]), -np.log(uniform[2] * uniform[3])
+        level = np.floor(log_weight[shingle] / rate + uniform[4])
+        cost = np.log(cut) - rate * (level - uniform[4]) - rate
+        # The last to write is the cheapest of the first round that reaches a place.
+        order = np.lexsort((-cost, -turn))
+        won[place[order]] = mixed(keys[shingle] ^ mixed(level.astype(np.int64).view(np.uint64)))[order]
+        open_places[place] = False
+        done += rounds
     return won
 
 
