@@ -17,6 +17,7 @@ from __future__ import annotations
 import re
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -24,17 +25,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
-from tesserae.llm.words import WordMemo
+from tesserae.llm.words import WordMemo, in_parts
 
 MARK = "▁"
 UNIGRAM, BPE = 1, 2
 MAX_LENGTH = (1 << 31) - 1
+#: Characters whose ids a task holds before it hands them on.
+ENCODED_AT_ONCE = 1_000_000
 
 
 class Transducer:
     """The transducer of one serialised SentencePiece model."""
 
     def __init__(self, model: bytes):
+        self.model = model
         spec = sentencepiece_model_pb2.ModelProto.FromString(model)
         self.check(spec)
         kinds = sentencepiece_model_pb2.ModelProto.SentencePiece
@@ -48,7 +52,13 @@ class Transducer:
             self.arcs = {p: a for p, a in self.arcs.items() if len(p) == 1 or self.halves[p]}
         # As in the library, an uncovered character weighs 10 more than the worst piece.
         self.fallback_weight = max((w for _, w in self.arcs.values()), default=0.0) + 10.0
-        self.states = {p[:i] for p in self.arcs for i in range(1, len(p) + 1)}
+        self.longest = max(map(len, self.arcs), default=1)
+        self.states: dict = {}
+        for piece in self.arcs:
+            state = self.states
+            for char in piece:
+                state = state.setdefault(char, {})
+            state[""] = piece
         self.surface = [self.written(p, kinds) for p in spec.pieces]
         # No piece of several characters holds these, or a mark after another character:
         # every path has a state there, so that texts can be composed part by part.
@@ -56,8 +66,11 @@ class Transducer:
         alone = "".join(c for c in "\n\t\r" if not any(c in p for p in several))
         whole = any(re.search(f"[^{MARK}]{MARK}", p) for p in several)
         self.parts = re.compile(r"(?s).+" if whole else f"[{alone}]|{MARK}*[^{MARK}{alone}]+|{MARK}+" if alone else f"{MARK}*[^{MARK}]+|{MARK}+")
-        self.joins = WordMemo(self.join)
-        self.paths = WordMemo(self.shortest_path)
+        self.joins = WordMemo(self.join, limit=200_000)
+        self.paths = WordMemo(self.shortest_path, limit=200_000)
+
+    def __reduce__(self):
+        return compiled, (self.model,)
 
     @staticmethod
     def check(spec) -> None:
@@ -101,6 +114,8 @@ class Transducer:
         of their own.
         """
         left, right = pair
+        if left not in self.arcs or right not in self.arcs:
+            return True
         before = float("inf")
         while True:
             if (arc := self.arcs.get(left + right)) and arc[1] < before:
@@ -120,14 +135,13 @@ class Transducer:
 
     def arcs_at(self, text: str, at: int) -> list[str]:
         """The pieces that can begin at a place of a text, shortest first."""
-        states, arcs, last = self.states, self.arcs, len(text)
-        char = piece = text[at]
-        found, end = [char], at + 1
-        while piece in states and end < last:
-            end += 1
-            piece = text[at:end]
-            if piece in arcs:
-                found.append(piece)
+        found, state = [text[at]], self.states.get(text[at], {})
+        for char in text[at + 1 : at + self.longest]:
+            state = state.get(char)
+            if state is None:
+                break
+            if "" in state:
+                found.append(state[""])
         return found
 
     def allowed_path(self, text: str) -> list[str]:
@@ -137,26 +151,28 @@ class Transducer:
         first. Every state has one path from the start too, so a state that was
         left is never entered again.
         """
-        joins, arcs, size = self.joins, self.arcs, len(text)
-        path, at, before, left = [], 0, None, set()
-        choices = self.arcs_at(text, 0)
-        open_arcs = [choices]
-        while at < size:
-            if not choices:
-                left.add(at)
-                open_arcs.pop()
-                choices = open_arcs[-1]
-                at -= len(path.pop())
-                before = path[-1] if path and path[-1] in arcs else None
-                continue
-            piece = choices.pop()
-            end = at + len(piece)
-            if end not in left and (before is None or piece not in arcs or joins[before, piece]):
+        if text in self.arcs:
+            return [text]
+        joins, arcs_at, size = self.joins, self.arcs_at, len(text)
+        choices = arcs_at(text, 0)
+        path, at, left, open_arcs = [choices.pop()], 0, set(), []
+        while (end := at + len(path[-1])) < size:
+            open_arcs.append((at, choices))
+            at, before, choices = end, path[-1], arcs_at(text, end)
+            while True:
+                while choices:
+                    piece = choices.pop()
+                    if joins[before, piece] and at + len(piece) not in left:
+                        break
+                else:
+                    # No path leads on from here: another piece must end elsewhere.
+                    left.add(at)
+                    at, choices = open_arcs.pop()
+                    path.pop()
+                    before = path[-1] if path else ""
+                    continue
                 path.append(piece)
-                at, before = end, piece if piece in arcs else None
-                if at < size:
-                    choices = self.arcs_at(text, at)
-                    open_arcs.append(choices)
+                break
         return path
 
     def lightest_path(self, text: str) -> list[str]:
@@ -190,10 +206,16 @@ class Transducer:
         return np.frombuffer(b"".join(map(self.paths.__getitem__, self.parts.findall(marked))), np.int32)
 
 
+@lru_cache(maxsize=1)
+def compiled(model: bytes) -> Transducer:
+    """The transducer of a model. A Python worker keeps it, with the paths found so far, from task to task."""
+    return Transducer(model)
+
+
 def read_model(path: str) -> Transducer:
     """The compiled model of a file, for ``encode`` and ``decode``. It travels with the job."""
     with open(path, "rb") as file:
-        return Transducer(file.read())
+        return compiled(file.read())
 
 
 def encode(text: Column, model: Transducer) -> Column:
@@ -201,7 +223,8 @@ def encode(text: Column, model: Transducer) -> Column:
 
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            yield pd.Series([None if t is None else model.encode(t) for t in texts], dtype=object)
+            for some in in_parts(texts, ENCODED_AT_ONCE):
+                yield pd.Series([None if t is None else model.encode(t) for t in some], dtype=object)
 
     return F.pandas_udf(ids, "array<int>")(text)
 

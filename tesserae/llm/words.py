@@ -49,18 +49,24 @@ class WordMemo(dict):
     """Values by word, each computed when its word is first asked for.
 
     Most words of a text have been seen before, so a task computes few of
-    them. Once ``limit`` words are held the memo starts afresh, which bounds
-    its memory and changes no value.
+    them. A word seen once is held for a while, and one that comes again in
+    that time is held for longer, so rare words don't push out frequent ones.
+    At most ``limit`` words are held, which bounds memory and changes no value.
     """
 
     def __init__(self, compute: Callable, limit: int = 100_000):
         super().__init__()
-        self.compute, self.limit = compute, limit
+        self.compute, self.limit, self.once = compute, limit, {}
 
     def __missing__(self, word):
-        if len(self) >= self.limit:
-            self.clear()
-        value = self[word] = self.compute(word)
+        if word in self.once:
+            if len(self) >= self.limit // 2:
+                self.clear()
+            value = self[word] = self.once.pop(word)
+            return value
+        if len(self.once) >= self.limit // 2:
+            self.once.clear()
+        value = self.once[word] = self.compute(word)
         return value
 
     def array(self, words: Iterable, dtype=np.float64) -> np.ndarray:
@@ -68,6 +74,12 @@ class WordMemo(dict):
         return np.fromiter(map(self.__getitem__, words), dtype)
 
 
+def in_parts(texts: pd.Series, characters: int) -> Iterator[pd.Series]:
+    """``texts`` in order, about so many characters at a time. A longer text is a part of its own."""
+    part = texts.str.len().fillna(0).cumsum() // characters if len(texts) else texts
+    return (some for _, some in texts.groupby(part, sort=False))
+
+
 def bounded_sample(df: DataFrame, key: Column, rows: int) -> DataFrame:
     """About ``rows`` rows of ``df``, or all if it has fewer, picked by a hash of ``key``.
 
