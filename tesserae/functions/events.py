@@ -30,6 +30,11 @@ _BARE = "\x01\x02"
 _BARE_AS_STRING = r'$1"\\u0001\\u0002$2"'
 
 
+def written(field: Column) -> Column:
+    """A field parsed from a raw line as that line has it: without the mark of a bare value."""
+    return F.when(field.startswith(_BARE), F.substring(field, len(_BARE) + 1, F.length(field))).otherwise(field)
+
+
 def event_schema(extra: T.StructType | None = None) -> T.StructType:
     """Schema for ``from_json``: the event fields as strings."""
     fields = [T.StructField(name, T.StringType()) for name in EVENT_FIELDS]
@@ -58,9 +63,6 @@ def parse_event(value: Column | str, extra: T.StructType | None = None) -> Colum
     inside = F.from_json(F.concat(F.lit('{"line":'), v, F.lit("}")), T.StructType([T.StructField("line", T.StringType())]), strict)
     whole = F.when(F.regexp_like(v, F.lit(f"}}{_SPACE}]")), inside["line"].isNotNull()).otherwise(F.lit(True))
 
-    def written(field: Column) -> Column:
-        return F.when(field.startswith(_BARE), F.substring(field, len(_BARE) + 1, F.length(field))).otherwise(field)
-
     def clean(found: Column) -> Column:
         nested = F.regexp_like(found["type"], F.lit("^[\\[{]")) & F.regexp_like(v, F.lit(f'"type"{_SPACE}:{_SPACE}[\\[{{]'))
         return F.struct(

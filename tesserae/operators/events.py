@@ -4,22 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions import events as ev
 
 
 def with_parsed(df: DataFrame, value_col: str = "value", keep: tuple[str, ...] = (),
-                parsed_col: str = "_p") -> DataFrame:
+                parsed_col: str = "_p", extra: T.StructType | None = None) -> DataFrame:
     """``keep..., value, <parsed_col>``: each line parsed exactly once.
 
     The parsed struct comes out of a one-row generator, which later filters
     cannot be pushed below. Without it the optimizer would copy ``from_json``
     into every filter on a parsed field (parsing each line twice) and push
-    those filters under a preceding repartition.
+    those filters under a preceding repartition. ``extra`` names further
+    top-level fields to read.
     """
     cols = list(dict.fromkeys((*keep, value_col)))
     packed = F.array(F.struct(*[F.col(c) for c in cols],
-                              ev.parse_event(value_col).alias(parsed_col)))
+                              ev.parse_event(value_col, extra).alias(parsed_col)))
     return df.select(F.inline(packed))
 
 

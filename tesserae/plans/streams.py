@@ -131,6 +131,20 @@ def stream_channel_minute_counts(spark: SparkSession, landing: str, work: str,
                        ["channel", "minute"], "channel string, minute timestamp, messages long")
 
 
+def stream_user_sessions(spark: SparkSession, landing: str, work: str, silence: str = "30 minutes",
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """``user, started_at, ended_at, messages``: each user's messages between silences.
+
+    Every batch writes all sessions, because a late message may join two that
+    earlier batches gave.
+    """
+    stream = event_stream(spark, landing, max_files_per_trigger)
+    log = f"{work}/updates"
+    finish(pl.running_aggregate(pl.user_sessions(stream, silence), log, f"{work}/checkpoint",
+                                available_now=True, output_mode="complete"))
+    return pl.last_batch(spark, log, "user string, started_at timestamp, ended_at timestamp, messages long")
+
+
 def stream_message_dedup(spark: SparkSession, landing: str, work: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """``recv_id, channel, ts, text``: the first arrival of each message identity.

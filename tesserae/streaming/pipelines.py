@@ -120,14 +120,14 @@ def score_stream(stream: DataFrame, model: CentreModel, checkpoint: str,
 
 def running_aggregate(agg: DataFrame, log_path: str, checkpoint: str,
                       trigger: str | None = DEFAULT_TRIGGER,
-                      available_now: bool = False) -> StreamingQuery:
-    """Run a streaming aggregation in ``update`` mode into an update log at ``log_path``.
+                      available_now: bool = False, output_mode: str = "update") -> StreamingQuery:
+    """Run a streaming aggregation into an update log at ``log_path``.
 
-    Starting a new checkpoint over a log that is in use is refused.
+    In ``complete`` mode each batch holds all rows and not only the changed ones. Starting a new checkpoint over a log that is in use is refused.
     """
     guard_output(agg.sparkSession, checkpoint, f"{log_path}/batch=*")
     return _start(agg, sk.update_log_sink(log_path), checkpoint, trigger, available_now,
-                  output_mode="update")
+                  output_mode=output_mode)
 
 
 def latest_rows(spark: SparkSession, log_path: str, key_cols: list[str],
@@ -145,6 +145,13 @@ def latest_rows(spark: SparkSession, log_path: str, key_cols: list[str],
     return latest.select(*key_cols, *[F.col("_latest")[c].alias(c) for c in value_cols])
 
 
+def last_batch(spark: SparkSession, log_path: str, schema: str) -> DataFrame:
+    """The rows that the latest batch of a ``complete`` aggregation wrote."""
+    log = spark.read.schema(schema + ", batch long").parquet(log_path)
+    newest = log.agg(F.max("batch")).first()[0]
+    return log.where(F.col("batch") == F.lit(newest)).drop("batch")
+
+
 def event_type_totals(stream: DataFrame) -> DataFrame:
     """Streaming counts of valid JSON objects by exact type: ``event_type, events``."""
     return evo.event_type_counts(stream)
@@ -172,6 +179,20 @@ def channel_minute_totals(stream: DataFrame, lateness: str | None = None) -> Dat
             .agg(F.count(F.lit(1)).alias("messages")))
 
 
+def user_sessions(stream: DataFrame, silence: str = "30 minutes") -> DataFrame:
+    """Streaming sessions of each user: ``user, started_at, ended_at, messages``.
+
+    Messages belong together while each follows the one before by at most
+    ``silence``, by their own ``ts`` and over all channels. State keeps every
+    session, so a late message can still extend one or join two.
+    """
+    msgs = evo.messages(stream, fields=("user", "ts"))
+    timed = msgs.select("user", ev.epoch_seconds_to_timestamp("ts").alias("sent_at")).where("user IS NOT NULL AND sent_at IS NOT NULL")
+    found = timed.groupBy("user", F.session_window("sent_at", silence)).agg(
+        F.min("sent_at").alias("started_at"), F.max("sent_at").alias("ended_at"), F.count(F.lit(1)).alias("messages"))
+    return found.drop("session_window")
+
+
 def first_arrivals(stream: DataFrame, order_col: str = "recv_id") -> DataFrame:
     """Streaming first arrival of each message identity (its ``channel`` and ``ts``).
 

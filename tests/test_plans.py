@@ -8,7 +8,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from tesserae.plans import chat, corpus, history, models, names
+from tesserae.plans import chat, corpus, history, messages, models, names
 
 TABLES = ("chat_events", "corpus_lines", "name_counts", "name_files", "model_centers")
 
@@ -19,6 +19,8 @@ CASES = [
     (names.names_distinct_rows, names.NAMES_DISTINCT_ROWS_SQL),
     (names.names_totals_by_year_sex, names.NAMES_TOTALS_BY_YEAR_SEX_SQL),
     (names.names_top10_per_year, names.NAMES_TOP10_PER_YEAR_SQL),
+    (names.names_popularity_changes, names.NAMES_POPULARITY_CHANGES_SQL),
+    (messages.chat_current_messages, messages.CHAT_CURRENT_MESSAGES_SQL),
     (names.names_large_count_share, names.NAMES_LARGE_COUNT_SHARE_SQL),
     (chat.parse_chat_events, chat.PARSE_CHAT_EVENTS_SQL),
     (chat.chat_message_texts, chat.CHAT_MESSAGE_TEXTS_SQL),

@@ -67,6 +67,24 @@ def test_restart_neither_loses_nor_repeats(spark, workdir):
     assert got == sorted(["a", "", "  ", "{bad", "x", "a"])
 
 
+def test_late_messages_join_sessions_and_an_exact_half_hour_still_connects(spark, workdir):
+    def said(user, *times):
+        # Made-up messages.
+        return [f'{{"type":"message","user":"{user}","channel":"C{t % 2}","ts":"{t}.000001","text":"t"}}' for t in times]
+
+    landing = f"{workdir}/landing"
+
+    def sessions(work):
+        found = streams.stream_user_sessions(spark, landing, f"{workdir}/{work}", max_files_per_trigger=1)
+        return sorted(found.selectExpr("user", "unix_micros(started_at)", "unix_micros(ended_at)", "messages").collect())
+
+    _land(landing, "ev-1.jsonl", [*said("A", 3600, 0, 0), *said("B", 0, 1801), '{"type":"message","text":"t","ts":"1"}'])
+    assert sessions("one") == [("A", 1, 1, 2), ("A", 3600000001, 3600000001, 1), ("B", 1, 1, 1), ("B", 1801000001, 1801000001, 1)]
+    _land(landing, "ev-2.jsonl", said("A", 1800))
+    want = [("A", 1, 3600000001, 4), ("B", 1, 1, 1), ("B", 1801000001, 1801000001, 1)]
+    assert sessions("one") == sessions("one") == sessions("two") == want
+
+
 def test_fresh_checkpoint_refuses_used_prefix(spark, workdir):
     landing, prefix = f"{workdir}/landing", f"{workdir}/out/batch"
     _land(landing, "ev-1.jsonl", ["a"])
@@ -142,12 +160,12 @@ def test_dedup_keeps_smallest_receive_id(spark, workdir):
 
 
 @pytest.mark.parametrize("job", [streams.stream_event_type_counts, streams.stream_cluster_counts,
-                                 streams.stream_channel_minute_counts, streams.stream_message_dedup,
+                                 streams.stream_channel_minute_counts, streams.stream_message_dedup, streams.stream_user_sessions,
                                  streams.chat_archive_stream, streams.chat_live_scoring])
 def test_a_crash_after_the_output_was_written_loses_and_repeats_nothing(spark, workdir, monkeypatch, job):
     landing, model_path = f"{workdir}/landing", f"{workdir}/model"
     # Made-up messages with all fields.
-    events = [f'{{"type":"message","channel":"C{i % 2}","ts":"{i % 3}.5","text":"t{i}"}}' for i in range(6)]
+    events = [f'{{"type":"message","channel":"C{i % 2}","user":"U{i % 2}","ts":"{i % 3}.5","text":"t{i}"}}' for i in range(6)]
     if job is streams.stream_message_dedup:
         spark.createDataFrame(list(enumerate(events)), "recv_id long, value string").write.parquet(landing)
     else:
@@ -171,6 +189,24 @@ def test_a_crash_after_the_output_was_written_loses_and_repeats_nothing(spark, w
     assert Counter(job(spark, *args, f"{workdir}/crashed").collect()) == want
 
 
+def test_late_messages_join_sessions_and_an_exact_half_hour_still_connects(spark, workdir):
+    def said(user, *times):
+        # Made-up messages.
+        return [f'{{"type":"message","user":"{user}","channel":"C{t % 2}","ts":"{t}.000001","text":"t"}}' for t in times]
+
+    landing = f"{workdir}/landing"
+
+    def sessions(work):
+        found = streams.stream_user_sessions(spark, landing, f"{workdir}/{work}", max_files_per_trigger=1)
+        return sorted(found.selectExpr("user", "unix_micros(started_at)", "unix_micros(ended_at)", "messages").collect())
+
+    _land(landing, "ev-1.jsonl", [*said("A", 3600, 0, 0), *said("B", 0, 1801), '{"type":"message","text":"t","ts":"1"}'])
+    assert sessions("one") == [("A", 1, 1, 2), ("A", 3600000001, 3600000001, 1), ("B", 1, 1, 1), ("B", 1801000001, 1801000001, 1)]
+    _land(landing, "ev-2.jsonl", said("A", 1800))
+    want = [("A", 1, 3600000001, 4), ("B", 1, 1, 1), ("B", 1801000001, 1801000001, 1)]
+    assert sessions("one") == sessions("one") == sessions("two") == want
+
+
 def test_fresh_checkpoint_refuses_used_update_log(spark, workdir):
     landing = f"{workdir}/landing"
     _land(landing, "ev-1.jsonl", EVENTS)
