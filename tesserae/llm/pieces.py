@@ -67,7 +67,7 @@ class Transducer:
         whole = any(re.search(f"[^{MARK}]{MARK}", p) for p in several)
         self.parts = re.compile(r"(?s).+" if whole else f"[{alone}]|{MARK}*[^{MARK}{alone}]+|{MARK}+" if alone else f"{MARK}*[^{MARK}]+|{MARK}+")
         self.joins = WordMemo(self.join, limit=200_000)
-        self.paths = WordMemo(self.shortest_path, limit=200_000)
+        self.paths = WordMemo(self.shortest_path, limit=500_000)
 
     def __reduce__(self):
         return compiled, (self.model,)
