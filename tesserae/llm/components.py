@@ -38,13 +38,14 @@ def components(links: DataFrame) -> DataFrame:
         before = state
 
 
-def link_members(members: DataFrame, verify: Callable[[DataFrame], DataFrame], possible: str = "true", leaders: int = 2) -> DataFrame:
+def link_members(members: DataFrame, verify: Callable[[DataFrame], DataFrame], possible: str = "true", leaders: int = 2,
+                 details: DataFrame | None = None) -> DataFrame:
     """Groups of items that share a ``bucket`` and that ``verify`` confirms as alike.
 
     ``members`` has columns ``bucket`` and ``id``; ``verify`` takes pairs
     (``a``, ``b``) and returns those that hold. Members ``x`` and ``y`` for
-    which the SQL condition ``possible`` fails are no pair; it may use further
-    columns of theirs. First one member of each bucket
+    which the SQL condition ``possible`` fails are no pair; it may use the
+    columns that ``details`` has for each ``id``. First one member of each bucket
     meets all others, which links a large group of copies without pairing it
     up. This is repeated with other members, ``leaders`` times in all. What is
     then still apart is compared pair by pair, so that every two members of a
@@ -64,6 +65,8 @@ def link_members(members: DataFrame, verify: Callable[[DataFrame], DataFrame], p
             pairs = now.join(apart, "bucket").where("of != leader.of").select("id", F.col("leader.id").alias("other"))
         else:
             rest = now.join(apart.select("bucket"), "bucket")
+            if details is not None:
+                rest = rest.join(details, "id")
             pairs = (
                 rest.alias("x").join(rest.alias("y"), "bucket")
                 .where(f"x.id < y.id and x.of != y.of and {possible}").select("x.id", F.col("y.id").alias("other"))

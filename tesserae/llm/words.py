@@ -29,6 +29,12 @@ def packed(df: DataFrame, name: str = "row") -> DataFrame:
     return df.select(F.struct("*").alias(name))
 
 
+def row_hash(row: Column) -> Column:
+    """A 128-bit id of a whole row, as binary. Equal rows have the same."""
+    halves = (F.lpad(F.hex(h), 16, "0") for h in (F.xxhash64(row), F.xxhash64(F.lit(1), row)))
+    return F.unhex(F.concat(*halves))
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to the session's shared folder and read back.
 
