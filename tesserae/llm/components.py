@@ -42,12 +42,13 @@ def link_members(members: DataFrame, verify: Callable[[DataFrame], DataFrame], p
                  details: DataFrame | None = None) -> DataFrame:
     """Groups of items that share a ``bucket`` and that ``verify`` confirms as alike.
 
-    ``members`` has columns ``bucket`` and ``id``; ``verify`` takes pairs
+    ``members`` has columns ``bucket`` and ``id``, each pair once; ``verify`` takes pairs
     (``a``, ``b``) and returns those that hold. Members ``x`` and ``y`` for
     which the SQL condition ``possible`` fails are no pair; it may use the
     columns that ``details`` has for each ``id``. First one member of each bucket
     meets all others, which links a large group of copies without pairing it
-    up. This is repeated with other members, ``leaders`` times in all. What is
+    up. Buckets of two are done then. For the others this is repeated with
+    other members, ``leaders`` times in all. What is
     then still apart is compared pair by pair, so that every two members of a
     bucket end up in one group or have been compared. Returns the ``root`` of
     each ``node``, as ``components`` does.
@@ -60,7 +61,8 @@ def link_members(members: DataFrame, verify: Callable[[DataFrame], DataFrame], p
             roots = groups.withColumnRenamed("node", "id")
             now = members.join(roots, "id", "left").withColumn("of", F.coalesce("root", "id"))
         leader = F.min_by(F.struct("id", "of"), F.xxhash64("id", F.lit(turn)))
-        apart = now.groupBy("bucket").agg(F.min("of").alias("low"), F.max("of").alias("high"), leader.alias("leader")).where("low < high")
+        apart = now.groupBy("bucket").agg(F.min("of").alias("low"), F.max("of").alias("high"), leader.alias("leader"), F.count("*").alias("n"))
+        apart = apart.where("low < high")
         if turn < leaders:
             pairs = now.join(apart, "bucket").where("of != leader.of").select("id", F.col("leader.id").alias("other"))
         else:
@@ -75,4 +77,6 @@ def link_members(members: DataFrame, verify: Callable[[DataFrame], DataFrame], p
         found = stored(verify(pairs), "links")
         links = found if links is None else links.union(found)
         groups = components(links)
+        if turn == 0:
+            members = stored(members.join(apart.where("n > 2").select("bucket"), "bucket"), "links-open")
     return groups
