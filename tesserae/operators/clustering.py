@@ -210,7 +210,9 @@ def _seeding_sample(vectors: DataFrame, seed: int) -> DataFrame:
         raise ValueError("cannot train on empty input")
     chance = F.least(F.lit(1.0), SEEDING_ROWS * (1 / rows + F.col("length2") / (whole or 1.0)))
     drawn = measured.withColumn("chance", chance).where(F.rand(seed) < F.col("chance"))
-    return drawn.select("features", (1 / F.col("chance")).alias("weight")).coalesce(1)
+    # Only the drawn rows go to one task, in the order of the input.
+    placed = drawn.select("features", (1 / F.col("chance")).alias("weight"), F.monotonically_increasing_id().alias("at"))
+    return placed.repartition(1).sortWithinPartitions("at").drop("at")
 
 
 def kmeans_fits(df: DataFrame, ks: list[int], text_col: str = "text", max_iter: int = 20, seed: int = 42,

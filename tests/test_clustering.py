@@ -120,3 +120,11 @@ def test_explode_centres_rebuilds_centre(spark):
                                "model_id long, cluster int, center array<double>")
     got = sorted((r["bucket"], r["value"]) for r in cl.explode_centres(df).collect())
     assert got == [(1, 2.5), (3, 1.0)]
+
+
+def test_rows_are_drawn_for_seeding_where_they_are(spark):
+    vectors = ft.with_feature_vector(_texts(spark, [f"text {i}" for i in range(200)]).repartition(4), "text").select("features")
+    sample = cl._seeding_sample(vectors, 42)
+    plan = sample._jdf.queryExecution().executedPlan().toString()
+    assert "Coalesce" not in plan and "SinglePartition" in plan
+    assert sample.rdd.getNumPartitions() == 1 and sample.count() == 200
