@@ -3,11 +3,12 @@
 A model is a short ordered list of centres plus the settings needed to turn a
 text into the same vector space: the bucket scheme, the vector width and
 whether vectors are scaled to unit length. Scoring never needs Spark ML: the
-centres are compiled into one column expression,
+centres become part of one column expression,
 
     cluster = argmin_c  |c|^2 - 2 * x.c       (|x|^2 is the same for every c)
 
-where ``x.c`` is a sum over the row's own non-zero buckets. Scoring is
+where ``x.c`` is a sum over the row's own non-zero buckets. In the ``poly31``
+scheme numpy takes it for many texts at once. Scoring is
 therefore a narrow map with no shuffle and no join, and it runs unchanged on
 streams. Ties go to the lowest cluster id; with whole-number centres and raw
 counts the arithmetic is exact.
@@ -21,9 +22,12 @@ from __future__ import annotations
 import json
 import math
 import re
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.mllib.clustering import KMeans as SeededKMeans
 from pyspark.mllib.clustering import KMeansModel as Seeding
@@ -39,6 +43,9 @@ from .relational import keyed_sample
 # A model is compiled into every task's expression, so its size is bounded.
 MAX_MODEL_VALUES = 4_000_000
 
+# Characters whose bigrams a task counts at a time. A longer text is taken alone.
+CHARACTERS_AT_ONCE = 1_000_000
+
 # Seedings are compared on so many rows; at most about twice as many are drawn.
 SEEDING_ROWS = 5_000
 
@@ -128,6 +135,48 @@ def _scored(model: CentreModel, buckets: Column, counts: Column, norm: Column |
     return F.array(*entries)
 
 
+def _nearest(model: CentreModel, text: Column, measured: bool) -> Column:
+    """``struct<d, cluster, length2>`` of the nearest centre in the ``poly31`` scheme, as :func:`_scored` has it.
+
+    numpy counts the bigrams of many texts at once. Products are added up in the
+    order of the buckets, so equal centres tie exactly. ``length2``, the squared
+    length of the counts, is 0 unless it is ``measured``.
+    """
+    order = sorted(range(model.k), key=lambda i: model.cluster_ids[i])
+    ids = np.array([model.cluster_ids[i] for i in order], np.int32)
+    centres = np.array([model.centres[i] for i in order])
+    norms2 = [math.fsum(v * v for v in model.centres[i]) for i in order]
+    width, normalized, at_once = model.num_features, model.normalized, CHARACTERS_AT_ONCE
+
+    def score(texts: pd.Series) -> pd.DataFrame:
+        units = np.frombuffer(b"".join(texts), "<u2").astype(np.int64)
+        sizes = texts.str.len().to_numpy() // 2
+        row = np.repeat(np.arange(len(texts)), sizes)
+        # The last unit of a text begins no pair, unless it is alone.
+        last = np.cumsum(sizes)[sizes > 0] - 1
+        alone = last[sizes[sizes > 0] == 1]
+        buckets = np.zeros(len(units), np.int64)
+        buckets[:-1] = (units[:-1] * 31 + units[1:]) % width
+        buckets[alone] = units[alone] % width
+        counted = np.ones(len(units), bool)
+        counted[last], counted[alone] = False, True
+        found, counts = np.unique(row[counted] * width + buckets[counted], return_counts=True)
+        row, bucket = found // width, found % width
+        length2 = np.bincount(row, counts * counts, len(texts)) if measured else np.zeros(len(texts))
+        norm = np.where(length2 > 0, np.sqrt(length2), 1.0) if normalized else 1.0
+        d = np.array([norm2 - 2.0 * (np.bincount(row, counts * centre[bucket], len(texts)) / norm) for centre, norm2 in zip(centres, norms2)])
+        best = d.argmin(axis=0)
+        return pd.DataFrame({"d": d[best, np.arange(len(texts))], "cluster": ids[best], "length2": length2.astype(np.int64)})
+
+    def scores(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in batches:
+            texts = texts.fillna(b"")
+            part = texts.str.len().cumsum() // (2 * at_once)
+            yield pd.concat([score(some) for _, some in texts.groupby(part, sort=False)], ignore_index=True) if len(texts) else score(texts)
+
+    return F.pandas_udf(scores, "d double, cluster int, length2 long")(F.encode(text, "UTF-16LE"))
+
+
 def with_clusters(df: DataFrame, model: CentreModel, text_col: str = "text",
                   cluster_col: str = "cluster", distance_col: str | None = None) -> DataFrame:
     """Add the id of the nearest centre (ties to the lowest id) for each text.
@@ -137,16 +186,19 @@ def with_clusters(df: DataFrame, model: CentreModel, text_col: str = "text",
     ``distance_col`` the squared Euclidean distance to that centre is added
     too. A null text gets a null cluster.
     """
-    vecs = ft.with_term_counts(df, text_col, model.scheme, model.num_features,
-                               "_kb", "_kc")
-    vecs = vecs.withColumn("_kx2", tx.sum_of_squares("_kc"))
-    norm = F.sqrt(F.col("_kx2").cast("double")) if model.normalized else None
-    best = F.array_min(_scored(model, F.col("_kb"), F.col("_kc"), norm))
+    if model.scheme == ft.POLY31:
+        vecs = df.withColumn("_kn", _nearest(model, F.col(text_col), model.normalized or distance_col is not None))
+        vecs, best = vecs.withColumn("_kx2", F.col("_kn")["length2"]), F.col("_kn")
+    else:
+        vecs = ft.with_term_counts(df, text_col, model.scheme, model.num_features, "_kb", "_kc")
+        vecs = vecs.withColumn("_kx2", tx.sum_of_squares("_kc"))
+        norm = F.sqrt(F.col("_kx2").cast("double")) if model.normalized else None
+        best = F.array_min(_scored(model, F.col("_kb"), F.col("_kc"), norm))
     out = vecs.withColumn("_kbest", F.when(F.col(text_col).isNotNull(), best))
     out = out.withColumn(cluster_col, F.col("_kbest")["cluster"])
     if distance_col:
         out = out.withColumn(distance_col, _distance(model, F.col("_kx2"), F.col("_kbest")))
-    return out.drop("_kb", "_kc", "_kx2", "_kbest")
+    return out.drop("_kb", "_kc", "_kn", "_kx2", "_kbest")
 
 
 def _distance(model: CentreModel, length2: Column, best: Column) -> Column:

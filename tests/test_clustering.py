@@ -128,3 +128,15 @@ def test_rows_are_drawn_for_seeding_where_they_are(spark):
     plan = sample._jdf.queryExecution().executedPlan().toString()
     assert "Coalesce" not in plan and "SinglePartition" in plan
     assert sample.rdd.getNumPartitions() == 1 and sample.count() == 200
+
+
+def test_texts_are_scored_in_batches_as_one_by_one(spark):
+    texts = _texts(spark, ["", "a", "ab", "abab", "x😀y\n\x00z", "ab" * 3000, None, "the cat sat on the mat", "﻿ño"])
+    centres = tuple(tuple((31 * i * k % 97) / 970 for i in range(N)) for k in (3, 5, 3))
+    for normalized in (False, True):
+        model = cl.CentreModel(centres, (2, 7, 1), normalized=normalized)
+        found = cl.with_clusters(texts, model, distance_col="distance")
+        assert "ArrowEvalPython" in found._jdf.queryExecution().executedPlan().toString()
+        each = cl.with_clusters_of_each(texts, {0: model}, keep=("id",)).select("id", "cluster", "distance").collect()
+        assert sorted(found.where("text is not null").select("id", "cluster", "distance").collect()) == sorted(each)
+        assert found.where("text is null and cluster is null").count() == 1
