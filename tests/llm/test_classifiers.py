@@ -100,3 +100,11 @@ def test_rare_languages_are_learned_and_copies_teach_nothing_new(spark, prose):
     assert languages.learn(many.union(rare)).names == ["north", *sorted(f"rare{i}" for i in range(12))]
     copies = rare.where("lang = 'rare3'").crossJoin(spark.range(500)).select("lang", "text")
     assert (languages.learn(rare.union(copies)).weights == languages.learn(rare).weights).all()
+
+
+def test_words_of_one_form_are_shaped_once():
+    words = {"Plank7": "Aaa9", "Stone3": "Aaa9", "ÉTÉ": "AA", "x²--٣٤٥": "aa--99", "_a_": "_a_"}
+    assert {w: weak_labels.shape(w) for w in words} == words
+    shaped = weak_labels.shape_bucket.cache_info().misses
+    buckets = {weak_labels.buckets_of(w)[1] for w in ("Quill-4821", "Brine-3307", "Flint-9514")}
+    assert len(buckets) == 1 and weak_labels.shape_bucket.cache_info().misses <= shaped + 1
