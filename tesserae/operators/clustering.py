@@ -37,6 +37,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import text as tx
+from ..session import spread
 from . import features as ft
 from .relational import keyed_sample
 
@@ -49,6 +50,9 @@ CHARACTERS_AT_ONCE = 1_000_000
 # Seedings are compared on so many rows; at most about twice as many are drawn.
 SEEDING_ROWS = 5_000
 
+# Vectors that one task holds in training, about. More rows than this are dealt out evenly first.
+VECTORS_TOGETHER = 50_000
+
 MODEL_MARKER = "_tesserae_model"
 _VERSION_RE = re.compile(r"^v-(\d{6})\.committed$")
 
@@ -267,6 +271,16 @@ def _seeding_sample(vectors: DataFrame, seed: int) -> DataFrame:
     return placed.repartition(1).sortWithinPartitions("at").drop("at")
 
 
+def _dealt_out(rows: DataFrame) -> DataFrame:
+    """``rows`` in partitions of at most about ``VECTORS_TOGETHER``, however few the input has.
+
+    Training reads each partition many times, and a large file can have few
+    parts. Fewer rows than that stay as they are.
+    """
+    parts = math.ceil(rows.count() / VECTORS_TOGETHER)
+    return spread(rows, max(parts, rows.sparkSession.sparkContext.defaultParallelism)) if parts > 1 else rows
+
+
 def kmeans_fits(df: DataFrame, ks: list[int], text_col: str = "text", max_iter: int = 20, seed: int = 42,
                 scheme: str = ft.POLY31, num_features: int = ft.DEFAULT_NUM_FEATURES, normalize: bool = False,
                 restarts: int = 8) -> dict[int, CentreModel]:
@@ -279,7 +293,7 @@ def kmeans_fits(df: DataFrame, ks: list[int], text_col: str = "text", max_iter:
         raise ValueError("k must be at least 2")
     if restarts < 1:
         raise ValueError("restarts must be at least 1")
-    rows = df.select(text_col).where(F.col(text_col).isNotNull())
+    rows = _dealt_out(df.select(text_col).where(F.col(text_col).isNotNull()))
     vectors = ft.with_feature_vector(rows, text_col, scheme, num_features, normalize, "features").select("features").persist()
     sample = None
     try:

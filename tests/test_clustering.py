@@ -140,3 +140,15 @@ def test_texts_are_scored_in_batches_as_one_by_one(spark):
         each = cl.with_clusters_of_each(texts, {0: model}, keep=("id",)).select("id", "cluster", "distance").collect()
         assert sorted(found.where("text is not null").select("id", "cluster", "distance").collect()) == sorted(each)
         assert found.where("text is null and cluster is null").count() == 1
+
+
+def test_training_deals_out_an_input_of_one_part(spark, monkeypatch):
+    monkeypatch.setattr(cl, "VECTORS_TOGETHER", 50)
+    held = []
+    sample = cl._seeding_sample
+    monkeypatch.setattr(cl, "_seeding_sample", lambda vectors, seed: held.append(
+        vectors.rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()) or sample(vectors, seed))
+    lines = spark.createDataFrame([("ab" * (i % 7) + "cd" * (i % 3),) for i in range(400)], "text string").coalesce(1)
+    model = cl.kmeans_train(lines, k=2, restarts=1)
+    assert model.k == 2
+    assert sum(held[0]) == 400 and max(held[0]) <= 60
