@@ -1,6 +1,13 @@
 from __future__ import annotations
 
+import random
+from itertools import combinations
+
+import numpy as np
+import xxhash
+
 from tesserae.llm import near_duplicates as nd
+from tesserae.llm.words import WordMemo
 
 
 def shingles(text):
@@ -40,3 +47,31 @@ def test_one_document_of_each_group_stays(documents, prose):
     groups = {r["doc_id"]: r for r in nd.grouped(docs).collect()}
     assert groups[299]["class_id"] == 10 and groups[299]["class_size"] == 290
     assert nd.grouped(documents([])).count() == 0 and nd.deduplicated(documents([])).count() == 0
+
+
+def test_a_large_bucket_of_texts_that_differ_is_not_compared_pair_by_pair(documents, prose, monkeypatch):
+    pick, base = random.Random(5), prose(1, 150).split()
+    texts = []
+    for i in range(300):
+        # Made-up variants: most have a few words of their own, and some share theirs with others.
+        words = list(base)
+        for at in pick.sample(range(150), pick.choice([1, 3, 5, 5, 5, 6])):
+            words[at] = f"own{i if i % 4 else i % 40}"
+        texts.append(" ".join(words))
+    compared, verified = [], nd.verified
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return verified(pairs, *rest)
+
+    monkeypatch.setattr(nd, "verified", counted)
+    found = {r["doc_id"]: r["class_id"] for r in nd.grouped(documents(list(enumerate(texts)))).collect()}
+    memo, rarity = WordMemo(xxhash.xxh64_intdigest), nd.word_rarity(documents(list(enumerate(texts))))
+    sets = [nd.shingles(text, rarity, memo) for text in texts]
+    first = np.arange(300)
+    for i, j in combinations(range(300), 2):
+        if first[i] != first[j] and nd.similarity(sets[i], sets[j]) >= nd.SIMILARITY:
+            first[first == max(first[i], first[j])] = min(first[i], first[j])
+    assert found == dict(enumerate(first.tolist()))
+    assert 50 < len(set(found.values())) < 290
+    assert compared[-1] < 300
